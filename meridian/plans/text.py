@@ -152,9 +152,10 @@ FROM k LEFT JOIN c USING (key) GROUP BY doc_id
 
 def quality_signals(df: DataFrame, body: str = "body") -> DataFrame:
     """Adds n_chars, n_words, n_lines, mean_word_len, alpha_frac, dup_line_frac, passes."""
+    df = df.withColumn("_w", words(F.coalesce(F.col(body), F.lit("")))).withColumn("_ls", lines(F.coalesce(F.col(body), F.lit(""))))
     b = F.coalesce(F.col(body), F.lit(""))
-    w = words(b)
-    ls = lines(b)
+    w = F.col("_w")
+    ls = F.col("_ls")
     non_ws = F.length(F.regexp_replace(b, r"\s", ""))
     letters = F.length(F.regexp_replace(b, r"[^\p{L}]", ""))
     n_words = F.size(w)
@@ -167,7 +168,7 @@ def quality_signals(df: DataFrame, body: str = "body") -> DataFrame:
         "dup_line_frac": dup.cast("double")})
     passes = ((F.col("n_words") >= 20) & (F.col("alpha_frac") >= 0.7) & (F.col("dup_line_frac") <= 0.3)
               & F.col("mean_word_len").between(3, 12))
-    return out.withColumn("passes", F.coalesce(passes, F.lit(False)))
+    return out.withColumn("passes", F.coalesce(passes, F.lit(False))).drop("_w", "_ls")
 
 
 def doc_quality_signals(spark: SparkSession, tables: str) -> DataFrame:
@@ -255,10 +256,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def eval_contamination(spark: SparkSession, tables: str, n: int = 13, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """(document, passage) pairs sharing distinct word ``n``-grams, with the share of the
     passage's n-grams found in the document."""
-    p = read_table(spark, tables, "eval_passages").select("item_id", ngrams(words("body"), n).alias("g"))
+    p = read_table(spark, tables, "eval_passages").select("item_id", words("body").alias("w"))
+    p = p.select("item_id", ngrams(F.col("w"), n).alias("g"))
     pg = p.select("item_id", F.size("g").alias("n_item"), F.explode("g").alias("gram"))
     pg = broadcast_if_small(pg, max_broadcast_rows)
-    d = _docs(spark, tables).select("doc_id", F.explode(ngrams(words("body"), n)).alias("gram"))
+    d = _docs(spark, tables).select("doc_id", words("body").alias("w"))
+    d = d.select("doc_id", F.explode(ngrams(F.col("w"), n)).alias("gram"))
     j = d.join(pg, "gram").groupBy("doc_id", "item_id", "n_item").agg(F.count(F.lit(1)).alias("n_shared"))
     return j.select("doc_id", "item_id", F.col("n_shared").cast("int"), (F.col("n_shared") / F.col("n_item")).alias("frac"))
 
