@@ -24,7 +24,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=8)
+    s = build_session("local[4]", shuffle_partitions=8, extra={"spark.driver.memory": "8g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
