@@ -34,16 +34,20 @@ def _cols(schema: str) -> list[str]:
     return [c.strip().split(" ")[0] for c in re.split(r",(?![^()]*\))", schema)]
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str], staging: str) -> None:
+def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_cols: list[str],
+                       staging: str | None) -> None:
     """Write ``df`` into table ``path``, replacing only the partitions it contains.
 
-    The rows go to ``staging`` first, so ``df`` may be derived from ``path`` itself."""
-    df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    When ``df`` is derived from ``path`` itself, pass a ``staging`` folder: the rows are
+    written there first, so the table is never read and overwritten by the same job."""
+    if staging is not None:
+        df.write.mode("overwrite").parquet(staging)
+        df = spark.read.parquet(staging).select(*df.columns)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        staged.select(*df.columns).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        # One task per partition value, so each replaced partition gets one file.
+        df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -332,7 +336,6 @@ def compact_table(spark: SparkSession, path: str, staging: str, partition_col: s
     spark.conf.set("spark.sql.files.maxRecordsPerFile", str(target_rows_per_file))
     try:
         compacted.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        replace_partitions(spark, spark.read.parquet(staging).repartition(partition_col), path, [partition_col],
-                           f"{staging}_final")
+        replace_partitions(spark, spark.read.parquet(staging), path, [partition_col], None)
     finally:
         spark.conf.set("spark.sql.files.maxRecordsPerFile", prev)

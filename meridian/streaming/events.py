@@ -130,7 +130,7 @@ def hourly_backfill(spark: SparkSession, source_dir: str, store_dir: str, checkp
         stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("event_date").isin(dates))
         touched = stored.join(hours, F.date_trunc("hour", stored["event_ts"]) == hours["window_start"], "left_semi")
         fresh = hourly_counts(touched).withColumn("hour_key", F.date_format("window_start", "yyyyMMddHH"))
-        replace_partitions(spark, fresh, hourly_path, ["hour_key"], f"{store_dir}/staging/{batch_id}")
+        replace_partitions(spark, fresh, hourly_path, ["hour_key"], None)
         b.unpersist()
 
     _run(event_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge)
