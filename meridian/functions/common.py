@@ -57,3 +57,10 @@ def micros(col: str | Column) -> Column:
 def lang_code(col: str = "lang") -> Column:
     """Language trimmed, lower-cased, with any suffix from the first '-' removed; null → 'unknown'."""
     return F.coalesce(F.substring_index(norm_lower(col), "-", 1), F.lit("unknown"))
+
+
+def exact_double_sum(col: str | Column) -> Column:
+    """Sum of a DOUBLE column computed exactly (as DECIMAL(38,10)) and returned as DOUBLE,
+    so the result does not depend on partitioning or addition order."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,10)")).cast("double")

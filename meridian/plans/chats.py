@@ -87,12 +87,13 @@ def conversation_stats(spark: SparkSession, tables: str) -> DataFrame:
     prev = F.lag("sent_ts").over(w)
     t = t.withColumns({
         "day": utc_day_of(F.min("sent_ts").over(Window.partitionBy("conv_id"))),
-        "reply_s": F.when(F.col("role") == "assistant", (micros("sent_ts") - micros(prev)) / F.lit(1e6)),
+        "reply_us": F.when(F.col("role") == "assistant", micros("sent_ts") - micros(prev)),
     })
     return t.groupBy("day", "role").agg(
         F.count_distinct("conv_id").alias("n_convs"), F.count(F.lit(1)).alias("n_turns"),
         F.avg(F.coalesce(F.length("body"), F.lit(0)).cast("double")).alias("avg_chars"),
-        F.avg("reply_s").alias("avg_reply_s"))
+        # Exact integer sum of microseconds, divided once.
+        (F.try_divide(F.sum("reply_us").cast("double"), F.count("reply_us")) / F.lit(1e6)).alias("avg_reply_s"))
 
 
 def utc_day_of(col) -> F.Column:
@@ -103,9 +104,10 @@ CONVERSATION_STATS_SQL = """
 WITH t AS (SELECT conv_id, turn, lower(trim(role)) AS role, body, sent_ts FROM (SELECT DISTINCT * FROM chat_turns)),
      f AS (SELECT *, (min(sent_ts) OVER (PARTITION BY conv_id) AT TIME ZONE 'UTC')::DATE AS day,
                   CASE WHEN role = 'assistant'
-                       THEN (epoch_us(sent_ts) - epoch_us(lag(sent_ts) OVER (PARTITION BY conv_id ORDER BY turn))) / 1e6 END AS reply_s
+                       THEN epoch_us(sent_ts) - epoch_us(lag(sent_ts) OVER (PARTITION BY conv_id ORDER BY turn)) END AS reply_us
            FROM t)
 SELECT day, role, count(DISTINCT conv_id)::BIGINT AS n_convs, count(*)::BIGINT AS n_turns,
-       avg(coalesce(length(body), 0))::DOUBLE AS avg_chars, avg(reply_s)::DOUBLE AS avg_reply_s
+       avg(coalesce(length(body), 0))::DOUBLE AS avg_chars,
+       (sum(reply_us)::DOUBLE / count(reply_us) / 1e6)::DOUBLE AS avg_reply_s
 FROM f GROUP BY 1, 2
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
-from meridian.functions.common import micros, utc_day, utc_hour, utc_week
+from meridian.functions.common import exact_double_sum, micros, utc_day, utc_hour, utc_week
 from meridian.operators.ordered import asof_latest, sessionize, top_k
 from meridian.plans.inputs import distinct_events
 from meridian.sources.tables import read_table
@@ -135,8 +135,8 @@ def purchase_revenue_by_currency(spark: SparkSession, tables: str) -> DataFrame:
     ev = ev.select(utc_day("event_ts").alias("day"), J.object_string_field("props", "currency").alias("currency"),
                    "value", F.coalesce(F.when(J.is_object(v), qty), F.lit(0).cast("long")).alias("items"))
     return ev.groupBy("day", "currency").agg(
-        F.count(F.lit(1)).alias("n_purchases"), F.sum(F.when(F.col("value") > 0, F.col("value"))).alias("gross"),
-        F.coalesce(F.sum(F.when(F.col("value") < 0, F.col("value"))), F.lit(0.0)).alias("refunds"),
+        F.count(F.lit(1)).alias("n_purchases"), exact_double_sum(F.when(F.col("value") > 0, F.col("value"))).alias("gross"),
+        F.coalesce(exact_double_sum(F.when(F.col("value") < 0, F.col("value"))), F.lit(0.0)).alias("refunds"),
         F.sum("items").alias("items"))
 
 
@@ -147,8 +147,8 @@ WITH {_EV},
                        THEN (SELECT coalesce(sum(q), 0) FROM (SELECT unnest(json_extract(pj, '$.items[*].qty')::BIGINT[]) AS q))
                        ELSE 0 END AS items
            FROM ev WHERE etype = 'purchase')
-SELECT day, currency, count(*)::BIGINT AS n_purchases, sum(value) FILTER (WHERE value > 0)::DOUBLE AS gross,
-       coalesce(sum(value) FILTER (WHERE value < 0), 0)::DOUBLE AS refunds, sum(items)::BIGINT AS items
+SELECT day, currency, count(*)::BIGINT AS n_purchases, (sum(value::DECIMAL(38,10)) FILTER (WHERE value > 0))::DOUBLE AS gross,
+       coalesce(sum(value::DECIMAL(38,10)) FILTER (WHERE value < 0), 0)::DOUBLE AS refunds, sum(items)::BIGINT AS items
 FROM p GROUP BY 1, 2
 """
 
@@ -313,7 +313,7 @@ def referrer_attribution(spark: SparkSession, tables: str, lookback_hours: int =
                     payload=["view_ts", "ref"], bucket_seconds=86_400, match="v")
     in_window = F.col("v.view_ts") >= F.col("event_ts") - F.make_dt_interval(hours=F.lit(lookback_hours))
     j = j.select(F.when(in_window, F.col("v.ref")).alias("ref"), "value")
-    return j.groupBy("ref").agg(F.count(F.lit(1)).alias("n_purchases"), F.sum("value").alias("amount"))
+    return j.groupBy("ref").agg(F.count(F.lit(1)).alias("n_purchases"), exact_double_sum("value").alias("amount"))
 
 
 REFERRER_ATTRIBUTION_SQL = f"""
@@ -323,7 +323,7 @@ WITH {_EV}, p AS (SELECT event_id, user_id, event_ts, value FROM ev WHERE user_i
                   row_number() OVER (PARTITION BY p.event_id ORDER BY v.event_ts DESC NULLS LAST, v.event_id DESC NULLS LAST) AS r
            FROM p LEFT JOIN v ON v.user_id = p.user_id AND v.event_ts <= p.event_ts
                               AND v.event_ts >= p.event_ts - INTERVAL 24 HOUR)
-SELECT ref, count(*)::BIGINT AS n_purchases, sum(value)::DOUBLE AS amount FROM m WHERE r = 1 GROUP BY ref
+SELECT ref, count(*)::BIGINT AS n_purchases, sum(value::DECIMAL(38,10))::DOUBLE AS amount FROM m WHERE r = 1 GROUP BY ref
 """
 
 # ---------------------------------------------------------------- parse_event_props
@@ -388,13 +388,13 @@ def hourly_event_counts(spark: SparkSession, tables: str) -> DataFrame:
     ev = distinct_events(spark, tables)
     return (ev.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), F.col("etype").alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users"),
-                 F.sum("value").alias("value_sum")))
+                 exact_double_sum("value").alias("value_sum")))
 
 
 HOURLY_EVENT_COUNTS_SQL = f"""
 WITH {_EV}
 SELECT {_HOUR} AS window_start, etype AS event_type, count(*)::BIGINT AS n_events,
-       count(DISTINCT user_id)::BIGINT AS n_users, sum(value)::DOUBLE AS value_sum
+       count(DISTINCT user_id)::BIGINT AS n_users, sum(value::DECIMAL(38,10))::DOUBLE AS value_sum
 FROM ev GROUP BY 1, 2
 """
 

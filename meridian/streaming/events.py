@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
-from meridian.functions.common import micros, norm_lower, utc_day
+from meridian.functions.common import exact_double_sum, micros, norm_lower, utc_day
 from meridian.plans.maintenance import replace_partitions
 from meridian.session import ensure_utc
 from meridian.sources.tables import SCHEMAS
@@ -92,7 +92,7 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     """window_start, event_type, n_events, n_users, value_sum of distinct events."""
     return (events.groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type")
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users"),
-                 F.sum("value").alias("value_sum")))
+                 exact_double_sum("value").alias("value_sum")))
 
 
 RAW_SCHEMA = SCHEMAS["app_events"] + ", event_date DATE"
