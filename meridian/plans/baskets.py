@@ -78,3 +78,35 @@ WITH b AS (SELECT DISTINCT order_id, product_id AS p FROM order_lines),
 SELECT items, len(items)::INTEGER AS size, c::BIGINT AS n_baskets, (c / n.n)::DOUBLE AS support
 FROM a, n WHERE c / n.n >= 0.0005
 """
+
+
+def association_rules(spark: SparkSession, tables: str, min_orders: int = 2) -> DataFrame:
+    """Rules "bought a → also bought b" for product pairs seen together in at least
+    ``min_orders`` baskets, in both directions: support = baskets with both / all
+    baskets, confidence = baskets with both / baskets with a, lift = confidence /
+    share of baskets with b."""
+    b = baskets(spark, tables)
+    n = float(b.select("order_id").distinct().count())
+    items = b.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("n_item"))
+    pairs = product_pair_counts(spark, tables, min_orders)
+    both = pairs.select(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"), "n_orders").unionByName(
+        pairs.select(F.col("product_b").alias("antecedent"), F.col("product_a").alias("consequent"), "n_orders"))
+    ia = items.select(F.col("product_id").alias("antecedent"), F.col("n_item").alias("na"))
+    ib = items.select(F.col("product_id").alias("consequent"), F.col("n_item").alias("nb"))
+    j = both.join(ia, "antecedent").join(ib, "consequent")
+    nab = F.col("n_orders").cast("double")
+    return j.select("antecedent", "consequent", F.col("n_orders").alias("n_baskets"),
+                    (nab / F.lit(n)).alias("support"), (nab / F.col("na")).alias("confidence"),
+                    (nab * F.lit(n) / (F.col("na") * F.col("nb"))).alias("lift"))
+
+
+ASSOCIATION_RULES_SQL = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+     n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM b),
+     i AS (SELECT product_id, count(*)::DOUBLE AS c FROM b GROUP BY product_id),
+     p AS (SELECT x.product_id AS a, y.product_id AS c2, count(*) AS nab FROM b x JOIN b y
+           ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT p.a AS antecedent, p.c2 AS consequent, p.nab::BIGINT AS n_baskets, p.nab::DOUBLE / n.n AS support,
+       p.nab::DOUBLE / ia.c AS confidence, p.nab::DOUBLE * n.n / (ia.c * ib.c) AS lift
+FROM p, n, i ia, i ib WHERE ia.product_id = p.a AND ib.product_id = p.c2
+"""

@@ -8,6 +8,7 @@ from tests.conftest import assert_matches_sql, rows_of
 CASES = [
     (baskets.product_pair_counts, baskets.PRODUCT_PAIR_COUNTS_SQL),
     (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),
+    (baskets.association_rules, baskets.ASSOCIATION_RULES_SQL),
 ]
 
 
