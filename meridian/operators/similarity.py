@@ -9,19 +9,25 @@ becomes a candidate with probability 1 − (1 − s^rows)^bands.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def minhash_signature(items: Column, num_hashes: int) -> Column:
-    """Array of ``num_hashes`` minima of seeded 64-bit hashes over a non-empty string array."""
-    seeds = F.sequence(F.lit(0), F.lit(num_hashes - 1))
-    return F.transform(seeds, lambda i: F.array_min(F.transform(items, lambda s: F.xxhash64(i, s))))
+def minhash_signatures(df: DataFrame, id_col: str, items_col: str, num_hashes: int) -> DataFrame:
+    """id, ``_sig``: the ``num_hashes`` minima of seeded 64-bit hashes over each row's
+    (non-empty) item array.
+
+    Items are exploded and the minima taken by one aggregation with a column per seed,
+    which runs in generated code and combines partially before any shuffle."""
+    items = df.select(id_col, F.explode(items_col).alias("_item"))
+    mins = [F.min(F.xxhash64(F.lit(i), F.col("_item"))).alias(f"_h{i}") for i in range(num_hashes)]
+    agg = items.groupBy(id_col).agg(*mins)
+    return agg.select(id_col, F.array(*[F.col(f"_h{i}") for i in range(num_hashes)]).alias("_sig"))
 
 
 def lsh_candidates(df: DataFrame, id_col: str, items_col: str, bands: int = 20, rows: int = 5) -> DataFrame:
     """Distinct candidate pairs (id_a < id_b) that agree on at least one band."""
-    sig = df.select(id_col, minhash_signature(F.col(items_col), bands * rows).alias("_sig"))
+    sig = minhash_signatures(df, id_col, items_col, bands * rows)
     band_keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                             lambda b: F.xxhash64(b, F.slice("_sig", b * rows + 1, rows)))
     keyed = sig.select(id_col, F.posexplode(band_keys).alias("band", "key"))

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from meridian.functions.text import WORD_PATTERN
 from meridian.plans.text import quality_signals
 from meridian.session import new_work_dir
-from meridian.sources.tables import read_table
+from meridian.sources.tables import read_table, spread
 
 SIGNALS = ["n_chars", "n_words", "n_lines", "mean_word_len", "alpha_frac", "dup_line_frac", "passes"]
 
 
 def document_features(spark: SparkSession, tables: str) -> DataFrame:
     """doc_id, text (null body as empty) and numeric quality signals of every document."""
-    d = read_table(spark, tables, "web_docs").select("doc_id", F.coalesce("body", F.lit("")).alias("text"))
+    d = spread(read_table(spark, tables, "web_docs")).select("doc_id", F.coalesce("body", F.lit("")).alias("text"))
     s = quality_signals(d, "text")
     return s.select("doc_id", "text", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in SIGNALS])
 

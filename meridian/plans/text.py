@@ -17,7 +17,7 @@ from meridian.functions.text import WORD_PATTERN, lines, ngrams, strip_ws, words
 from meridian.operators.graph import connected_components
 from meridian.operators.ordered import top_k
 from meridian.operators.similarity import exact_jaccard, lsh_candidates
-from meridian.sources.tables import read_table
+from meridian.sources.tables import read_table, spread
 
 _W = WORD_PATTERN
 # DuckDB: lower-cased words of body b.
@@ -25,7 +25,7 @@ _WORDS = f"list_transform(regexp_extract_all(coalesce(b, ''), '{_W}'), lambda x:
 
 
 def _docs(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "web_docs")
+    return spread(read_table(spark, tables, "web_docs"))
 
 
 # ---------------------------------------------------------------- docs_exact_dedup
@@ -67,14 +67,14 @@ def _near_duplicate_edges(spark: SparkSession, tables: str, threshold: float, ba
 
     Documents with identical shingle sets collapse to one representative before LSH,
     so a large group of copies is hashed and compared once."""
-    groups = _shingle_groups(spark, tables)
-    members = groups.select("doc_id", "set_key").withColumn(
-        "rep_id", F.min("doc_id").over(Window.partitionBy("set_key")))
-    reps = groups.join(members.where(F.col("doc_id") == F.col("rep_id")).select("doc_id"), "doc_id")
-    reps = reps.select(F.col("doc_id").alias("rep_id"), "shingles")
+    # One window over set_key yields both the copy map and the representatives, so the
+    # documents are tokenized once and both branches reuse the same shuffle.
+    groups = _shingle_groups(spark, tables).withColumn("rep_id", F.min("doc_id").over(Window.partitionBy("set_key")))
+    members = groups.select("doc_id", "rep_id")
+    reps = groups.where(F.col("doc_id") == F.col("rep_id")).select("rep_id", "shingles")
     cand = lsh_candidates(reps, "rep_id", "shingles", bands=bands, rows=rows)
     pairs = exact_jaccard(cand, reps, "rep_id", "shingles").where(F.col("jaccard") >= threshold)
-    return members.select("doc_id", "rep_id"), pairs
+    return members, pairs
 
 
 def near_duplicate_pairs(spark: SparkSession, tables: str, threshold: float = 0.8,

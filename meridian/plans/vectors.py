@@ -21,7 +21,7 @@ from meridian.functions.common import norm_lower
 from meridian.operators.ordered import top_k
 from meridian.operators.vectors import cosine_search, unit_double
 from meridian.session import new_work_dir
-from meridian.sources.tables import read_table
+from meridian.sources.tables import read_table, spread
 
 DIM = 64
 USABLE = ("ok", "non_unit")
@@ -69,7 +69,7 @@ FROM s
 
 def usable_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """vec_id, kind, label, embedding and ``u`` (unit ARRAY<DOUBLE>) of usable vectors."""
-    v = read_table(spark, tables, "vectors").withColumn("kind", norm_lower("kind"))
+    v = spread(read_table(spark, tables, "vectors")).withColumn("kind", norm_lower("kind"))
     s = vector_status(v).where(F.col("status").isin(*USABLE))
     return s.select("vec_id", "kind", "label", "embedding", unit_double("embedding").alias("u"))
 
@@ -175,16 +175,18 @@ SELECT query_id AS vec_id, label AS predicted, votes::INTEGER AS votes FROM w WH
 
 
 def kmeans_vectors(spark: SparkSession, tables: str, k: int = 10, seeds: tuple[int, ...] = tuple(range(1, 11)),
-                   out_dir: str | None = None) -> DataFrame:
+                   random_starts: int = 5, out_dir: str | None = None) -> DataFrame:
     """Cluster usable document vectors (unit length) into ``k`` groups with Spark ML
-    k-means (k-means|| seeding, Lloyd iterations to convergence), keeping the best of
-    several seeds; writes the centers with their sizes to ``out_dir``/centers."""
+    k-means: one run per seed with k-means|| seeding (10 steps) and ``random_starts``
+    runs with random seeding, each iterated to convergence; the lowest-cost run wins.
+    Writes the centers with their sizes to ``out_dir``/centers."""
     out = out_dir or new_work_dir(spark, "kmeans_vectors")
     docs = (usable_vectors(spark, tables).where(F.col("kind") == "doc")
             .select("vec_id", array_to_vector("u").alias("features")).checkpoint())
+    runs = [("k-means||", s) for s in seeds] + [("random", 1000 + s) for s in range(random_starts)]
     best = None
-    for s in seeds:
-        m = KMeans(k=k, seed=s, maxIter=200, tol=0.0, featuresCol="features").fit(docs)
+    for mode, s in runs:
+        m = KMeans(k=k, seed=s, maxIter=200, tol=0.0, initMode=mode, initSteps=10, featuresCol="features").fit(docs)
         if best is None or m.summary.trainingCost < best.summary.trainingCost:
             best = m
     assigned = best.transform(docs).select("vec_id", F.col("prediction").cast("int").alias("cluster"), "features")

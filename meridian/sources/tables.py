@@ -40,3 +40,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base`` with its declared schema."""
     ensure_utc(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin when the scan yields fewer partitions than the session's
+    parallelism (for example one large row group), so that heavy per-row work such as
+    tokenizing or parsing runs on every core. Inputs that already arrive in enough
+    partitions are returned unchanged, without a shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
