@@ -15,7 +15,10 @@ from meridian.sources.tables import read_table
 
 
 def baskets(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "order_lines").select("order_id", "product_id").distinct()
+    """Distinct (order_id, product_id), hash-partitioned on order_id so that the
+    de-duplication and the pair self-joins on order_id share one shuffle."""
+    lines = read_table(spark, tables, "order_lines").select("order_id", "product_id")
+    return lines.repartition("order_id").dropDuplicates(["order_id", "product_id"])
 
 
 def _pairs(b: DataFrame) -> DataFrame:
