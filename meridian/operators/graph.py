@@ -1,9 +1,10 @@
-"""Connected components of an edge list by iterated minimum-label propagation.
+"""Connected components of an edge list by contraction.
 
-Each round every node takes the smallest label among itself and its neighbours, then
-labels jump one step further (a node adopts its label's label). Rounds are joins and
-aggregations; lineage is cut every round with a reliable checkpoint in the session's
-shared folder, so a lost executor recomputes one round, not the whole history.
+Each round every node points to its smallest neighbour (or to itself, if that is smaller),
+pointers jump one step further, and the edges are rewritten between the nodes pointed
+to. Edges within one node go, so the list shrinks quickly, and the work ends when none is
+left, however long the chains are. Each round's tables are written to the session's
+shared folder, so a lost executor never repeats earlier rounds.
 """
 
 from __future__ import annotations
@@ -11,27 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.session import shared_dir
+from meridian.session import materialize, new_work_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """node, component (smallest node id in its component) for every node on an edge."""
-    shared_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        # Smallest label among neighbours.
-        spread = (both.join(labels.withColumnRenamed("node", "b"), "b")
-                  .groupBy("a").agg(F.min("label").alias("nl")).withColumnRenamed("a", "node"))
-        step = (labels.join(spread, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # Pointer jumping: adopt the label of the label.
-        hop = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left")
-        new = hop.select("node", F.least("label", F.coalesce("l2", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    work = new_work_dir(edges.sparkSession, "components")
+    ordered = lambda df, a, b: df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    loops = edges.where(F.col(src) == F.col(dst)).select(F.col(src).alias("node")).distinct()
+    pairs = materialize(ordered(edges, src, dst).where("a < b").distinct(), f"{work}/edges0")
+    labels, turn = None, 0
+    while not pairs.isEmpty():
+        turn += 1
+        both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        near = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).select("node", F.least("node", "to").alias("to"))
+        further = near.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        points = materialize(near.join(further, "to").select("node", F.col("next").alias("to")), f"{work}/points{turn}")
+        if labels is None:
+            labels = points
+        else:
+            moved = labels.join(points.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left")
+            labels = materialize(moved.select("node", F.coalesce("next", "to").alias("to")), f"{work}/labels{turn}")
+        ends = (pairs.join(points.select(F.col("node").alias("a"), F.col("to").alias("x")), "a")
+                .join(points.select(F.col("node").alias("b"), F.col("to").alias("y")), "b"))
+        pairs = materialize(ordered(ends, "x", "y").where("a < b").distinct(), f"{work}/edges{turn}")
+    if labels is None:
+        return loops.select("node", F.col("node").alias("component"))
+    alone = loops.join(labels, "node", "left_anti").select("node", F.col("node").alias("to"))
+    return labels.unionByName(alone).select("node", F.col("to").alias("component"))

@@ -6,11 +6,10 @@ session time zone is pinned to UTC whenever a table is read.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cluster session should carry for these jobs: adaptive execution re-plans
 # joins and partition counts at run time and splits skewed join partitions.
@@ -62,9 +61,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the shared folder."""
-    base = shared_dir(spark)
-    path = f"{base}/meridian/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` under the shared folder. Spark makes
+    the folder when it first writes there, on whatever file system the path names."""
+    return f"{shared_dir(spark)}/meridian/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back. What follows then starts from
+    files that every executor can read, is not computed again, and has a known size."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
