@@ -6,12 +6,45 @@ needs several times a text's size in memory therefore goes over slices of a few
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+#: Bytes of a slice, and the most bytes that are hashed at once (a longer text is cut up).
+SLICE_BYTES = PART_BYTES = 1 << 20
+
+_BASE = 0x9E3779B97F4A7C15
+
+
+@functools.cache
+def _powers(base: int) -> np.ndarray:
+    out = np.full(2 * PART_BYTES, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+def mix(x: np.ndarray) -> np.ndarray:
+    """Numbers whose every bit depends on all bits of ``x``."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(29))
+
+
+class Hashes:
+    """Hashes of any substring of ``data`` from one running sum (arithmetic modulo 2^64)."""
+
+    def __init__(self, data: np.ndarray):
+        self._inverse = _powers(pow(_BASE, -1, 1 << 64))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE)[:len(data)], out=self._sums[1:])
+
+    def every(self, width: int) -> np.ndarray:
+        return mix((self._sums[width:] - self._sums[:-width]) * self._inverse[:len(self._sums) - width])
+
+    def at(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[begin]) * self._inverse[begin] + (end - begin).astype(np.uint64))
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,3 +67,71 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             end = max(begin + 1, int(np.searchsorted(at, at[begin] + limit, side="right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Rows that come sorted by ``key`` (never null), in batches of about ``limit`` bytes that part no key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        begin = 0
+        if held and len(keys):
+            begin = int(np.searchsorted(keys, held[-1].column(key)[-1].as_py(), side="right"))
+            held.append(batch.slice(0, begin))
+        while begin < len(keys):  # here begins a key
+            if sum(b.nbytes for b in held) >= limit:
+                yield pa.concat_batches(held)
+                held = []
+            share = max(1, int(len(keys) * limit / max(batch.nbytes, 1)))
+            end = int(np.searchsorted(keys, keys[min(begin + share, len(keys)) - 1], side="right"))
+            held.append(batch.slice(begin, end - begin))
+            begin = end
+    if held:
+        yield pa.concat_batches(held)
+
+
+#: Bytes that belong to words: letters, digits and all beyond ASCII.
+LETTER = np.array([i >= 128 or chr(i).isalnum() for i in range(256)])
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """text number and hash of each word (run of letters, digits and characters beyond ASCII) of
+    the texts that ``at`` parts."""
+    inside = np.append(LETTER[data], False)
+    cut = np.zeros(len(inside), bool)
+    cut[0] = True
+    cut[at] = True
+    begin = np.flatnonzero(inside & (cut | ~np.append(False, inside[:-1])))
+    end = np.flatnonzero(inside[:-1] & (cut[1:] | ~inside[1:])) + 1
+    words, skipped = [np.zeros(0, np.uint64)], 0
+    while skipped < len(begin):  # each turn hashes about PART_BYTES, and whole words
+        upto = max(int(np.searchsorted(end, begin[skipped] + PART_BYTES, side="right")), skipped + 1)
+        first, last = begin[skipped], min(end[upto - 1], begin[skipped] + 2 * PART_BYTES)
+        words.append(Hashes(data[first:last]).at(begin[skipped:upto] - first, np.minimum(end[skipped:upto], last) - first))
+        skipped = upto
+    return np.searchsorted(at, begin, side="right") - 1, np.concatenate(words)
+
+
+def shingles(column: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """text number and hash of each distinct sequence of ``width`` words of each text, in order of both.
+
+    Words are compared in lower case. A text of fewer words has one sequence, of all its words;
+    one without words has none."""
+    of, words = word_hashes(*text_bytes(pc.utf8_lower(column.fill_null(""))))
+    counts = np.bincount(of, minlength=len(column))
+    first = np.cumsum(counts) - counts
+    length = np.minimum(counts, width)
+    starts = np.ones(len(words), bool)
+    for i in range(1, width):  # the last words of a text start no sequence
+        late = (counts >= i) & (counts - i > counts - length)
+        starts[(first + counts - i)[late]] = False
+    begin = np.flatnonzero(starts)
+    whole = np.zeros(len(begin), np.uint64)
+    for i in range(width):
+        more = i < length[of[begin]]
+        whole[more] = mix(whole[more] + words[begin[more] + i])
+    text = of[begin]
+    order = np.lexsort((whole, text))
+    text, whole = text[order], whole[order]
+    new = np.append(True, (text[1:] != text[:-1]) | (whole[1:] != whole[:-1]))[:len(text)]
+    return text[new], whole[new]

@@ -29,45 +29,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.arrow_text import slices, text_bytes
+from meridian.llm.arrow_text import PART_BYTES, Hashes, slices, text_bytes, whole_groups
 from meridian.session import materialize, new_work_dir
 
 SEED = 48
 #: Different runs of one name that are sorted in one task; the windows of the rest are counted.
 SORTED_RUNS = 20_000
-#: Bytes of runs that are sorted at once, and of one text that are hashed at once (under 2^24).
-SORTED_BYTES = 1 << 21
-PART_BYTES = 1 << 22
-
-_BASE = 0x9E3779B97F4A7C15
-
-
-@functools.cache
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(29))
-
-
-class _Hashes:
-    """Hashes of any substring of ``data`` from one running sum (arithmetic modulo 2^64)."""
-
-    def __init__(self, data: np.ndarray):
-        size = 1 << max(len(data), 1).bit_length()
-        self._inverse = _powers(pow(_BASE, -1, 1 << 64), size)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, size)[:len(data)], out=self._sums[1:])
-
-    def every(self, width: int) -> np.ndarray:
-        return _mix((self._sums[width:] - self._sums[:-width]) * self._inverse[:len(self._sums) - width])
-
-    def at(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return _mix((self._sums[end] - self._sums[begin]) * self._inverse[begin] + (end - begin).astype(np.uint64))
+#: Bytes of runs that are sorted at once.
+SORTED_BYTES = 1 << 20
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +56,7 @@ def _runs(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tuple[np.
     leftmost, if it occurs twice), so no two windows of a run are equal."""
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    hashes = _Hashes(data)
+    hashes = Hashes(data)
     names = hashes.every(seed)
     place = np.uint64((1 << 24) - 1)
     spot = _window_minima((names & ~place) | np.arange(len(names), dtype=np.uint64), length - seed + 1) & place
@@ -183,28 +152,8 @@ def _cut_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(pieces, pa.binary()), many], names=["name", "_id", "_copy", "start", "piece", "many"])
 
 
-def _whole_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows that come sorted by name, in tables of some size that part no name."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        names = batch.column("name").to_numpy()
-        if not len(names):
-            continue
-        cut = int(np.searchsorted(names, names[-1]))
-        if sum(b.get_total_buffer_size() for b in held) < SORTED_BYTES:
-            held.append(batch)
-        elif cut or held[-1].column("name")[-1].as_py() != names[0]:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = [batch.slice(cut)]
-        else:
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _sort_suffixes(length: int, keep_first: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in _whole_names(batches):
-        table = table.combine_chunks()
+    for table in whole_groups(batches, "name", SORTED_BYTES):
         pieces = table.column("piece").to_pylist()
         at = np.append(0, np.cumsum([len(p) for p in pieces]))
         earlier, later = _earlier_later(np.frombuffer(b"".join(pieces), np.uint8), at, length)
@@ -214,21 +163,26 @@ def _sort_suffixes(length: int, keep_first: bool, batches: Iterable[pa.RecordBat
         rows = np.searchsorted(at, begin, side="right") - 1
         moved = table.column("start").to_numpy()[rows] - at[rows]
         yield pa.RecordBatch.from_arrays(
-            [table.column("_id").combine_chunks().take(pa.array(rows)), table.column("_copy").combine_chunks().take(pa.array(rows)),
+            [table.column("_id").take(pa.array(rows)), table.column("_copy").take(pa.array(rows)),
              pa.array((begin + moved).astype(np.int32)), pa.array((end + moved).astype(np.int32))],
             names=["_id", "_copy", "begin", "end"])
 
 
 def _each_window(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pieces = batch.column("piece").to_pylist()
-        at = np.append(0, np.cumsum([len(p) for p in pieces]))
-        row, start, _, _, whole = _runs(np.frombuffer(b"".join(pieces), np.uint8), at, length, length)
-        rows = pa.array(row)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("_id").take(rows), batch.column("_copy").take(rows), batch.column("name").take(rows),
-             pa.array(whole.view(np.int64)), pa.array((start + batch.column("start").to_numpy()[row]).astype(np.int32)),
-             pa.array(np.ones(len(row), np.int32))], names=["_id", "_copy", "name", "whole", "start", "n"])
+        for part in range(0, batch.num_rows, 1000):
+            yield _windows(length, batch.slice(part, 1000))
+
+
+def _windows(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    pieces = batch.column("piece").to_pylist()
+    at = np.append(0, np.cumsum([len(p) for p in pieces]))
+    row, start, _, _, whole = _runs(np.frombuffer(b"".join(pieces), np.uint8), at, length, length)
+    rows = pa.array(row)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("_id").take(rows), batch.column("_copy").take(rows), batch.column("name").take(rows),
+         pa.array(whole.view(np.int64)), pa.array((start + batch.column("start").to_numpy()[row]).astype(np.int32)),
+         pa.array(np.ones(len(row), np.int32))], names=["_id", "_copy", "name", "whole", "start", "n"])
 
 
 def _settled(runs: DataFrame, copies: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -252,7 +206,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     work = new_work_dir(spark, "suffix_dedup")
     kind = docs.schema["_id"].dataType.simpleString()
     schema = f"_id {kind}, _copy long, name long, whole long, start int, n int"
-    runs = docs.mapInArrow(functools.partial(_find_runs, length), schema)
+    runs = docs.select("_id", "_copy", "_text").mapInArrow(functools.partial(_find_runs, length), schema)
     again = runs.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
     runs = materialize(runs.join(again, "name"), f"{work}/runs")
     copies = materialize(_copies(runs), f"{work}/copies")
@@ -314,7 +268,7 @@ def _apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   keep_first: bool = True, sorted_runs: int = SORTED_RUNS) -> DataFrame:
+                   keep_first: bool = True, sorted_runs: int = SORTED_RUNS, whole_rows: bool = False) -> DataFrame:
     """One row per row of ``docs``: id, kept_text, n_bytes, n_removed, n_spans (ranges removed) and
     kept_sha256 (of the bytes that stay).
 
@@ -322,11 +276,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     document or another; with ``keep_first``, only those in a string that starts earlier, so one
     copy stays (in the document with the smallest id). Strings are judged on the input. Null texts
     count as empty and stay null. Rows that repeat an id and its text are copies of each other:
-    all lose what they share, or, with ``keep_first``, are treated alike."""
+    all lose what they share, or, with ``keep_first``, are treated alike. With ``whole_rows``, the
+    column row has the other columns of ``docs``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    source = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_copy"), F.col(text_col).alias("_text"))
+    source = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text).alias("_copy"), F.col(text_col).alias("_text"),
+                         *([F.struct(*[docs[c] for c in docs.columns if c != text_col]).alias("row")] if whole_rows else []))
     spans = repeated_spans(source, length, keep_first, sorted_runs)
-    kind = source.schema["_id"].dataType.simpleString()
-    done = join_documents(source, spans, "left").select("_id", "_text", "spans").mapInArrow(
-        _apply, f"_id {kind}, kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    own = ", ".join(f"{c} {source.schema[c].dataType.simpleString()}" for c in source.columns if c not in ("_copy", "_text"))
+    done = join_documents(source, spans, "left").drop("_copy").mapInArrow(
+        _apply, f"{own}, kept_text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     return done.withColumnRenamed("_id", id_col)
