@@ -44,7 +44,8 @@ def _pipeline(label: str, num_features: int) -> Pipeline:
 def train_and_score(spark: SparkSession, tables: str, label: str, out_dir: str, folds: int = 5,
                     num_features: int = 1 << 14) -> DataFrame:
     """doc_id, p (probability of label 1) for every document; writes the model trained
-    on all labels and the out-of-fold metrics under ``out_dir``."""
+    on all labels and the out-of-fold metrics under ``out_dir``. Where the labels to learn from
+    are all alike, their share is the probability; the AUC is null if all labels are."""
     feats = document_features(spark, tables).checkpoint()
     labels = read_table(spark, tables, "doc_labels").where(F.col(label).isNotNull()).select(
         "doc_id", F.col(label).cast("double").alias("y"))
@@ -52,22 +53,28 @@ def train_and_score(spark: SparkSession, tables: str, label: str, out_dir: str,
     prob = vector_to_array(F.col("probability"))[1]
     scored = []
     for f in range(folds):
-        model = _pipeline("y", num_features).fit(labeled.where(F.col("fold") != f))
-        scored.append(model.transform(labeled.where(F.col("fold") == f)).select("doc_id", "y", prob.alias("p"),
-                                                                              "rawPrediction"))
+        training, held_out = labeled.where(F.col("fold") != f), labeled.where(F.col("fold") == f)
+        share = training.agg(F.avg("y")).first()[0]
+        if share in (None, 0.0, 1.0):  # one class only: nothing to tell apart
+            scored.append(held_out.select("doc_id", "y", F.lit(share or 0.0).alias("p")))
+        else:
+            model = _pipeline("y", num_features).fit(training)
+            scored.append(model.transform(held_out).select("doc_id", "y", prob.alias("p")))
     oof = scored[0]
     for s in scored[1:]:
         oof = oof.unionByName(s)
     oof = oof.checkpoint()
-    auc = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="rawPrediction").evaluate(oof)
     acc = oof.agg(F.avg(((F.col("p") >= 0.5).cast("double") == F.col("y")).cast("double"))).first()[0]
-    n_pos, n = oof.agg(F.sum("y"), F.count(F.lit(1))).first()
-    spark.createDataFrame([(label, float(auc), float(acc), int(n), int(n_pos))],
+    n_pos, n = oof.agg(F.coalesce(F.sum("y"), F.lit(0.0)), F.count(F.lit(1))).first()
+    auc = BinaryClassificationEvaluator(labelCol="y", rawPredictionCol="p").evaluate(oof) if 0 < n_pos < n else None
+    spark.createDataFrame([(label, auc, acc, int(n), int(n_pos))],
                           "label STRING, roc_auc DOUBLE, accuracy DOUBLE, n_labeled BIGINT, n_positive BIGINT").write.mode(
         "overwrite").json(f"{out_dir}/metrics")
+    rest = feats.join(labels.select("doc_id"), "doc_id", "left_anti")
+    if auc is None:  # no model can be learned; every document has the labels' share
+        return oof.select("doc_id", "p").unionByName(rest.select("doc_id", F.lit(n_pos / n if n else 0.0).alias("p")))
     full = _pipeline("y", num_features).fit(labeled)
     full.write().overwrite().save(f"{out_dir}/model")
-    rest = feats.join(labels.select("doc_id"), "doc_id", "left_anti")
     unlabeled = full.transform(rest).select("doc_id", prob.alias("p"))
     return oof.select("doc_id", "p").unionByName(unlabeled)
 

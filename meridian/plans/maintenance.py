@@ -245,7 +245,11 @@ def erase_buyers(spark: SparkSession, store: str, buyer_ids: list[int], staging:
             part = t.where(F.col(col).isin(touched))
             new = (part.withColumn(key, F.when(hit, F.lit(None).cast("bigint")).otherwise(F.col(key)))
                    if change == "null" else part.where(~hit))
+            kept = {r[0] for r in new.select(col).distinct().collect()}
             replace_partitions(spark, new, f"{store}/{name}", [col], f"{staging}/{name}_{run}")
+            # Partitions without rows are left as they were by an overwrite, so empty these one by one.
+            for value in set(touched) - kept:
+                part.drop(col).limit(0).write.mode("overwrite").parquet(f"{store}/{name}/{col}={value}")
         log.append((run, name, n))
     return log
 
