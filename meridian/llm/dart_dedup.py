@@ -10,11 +10,13 @@ are coordinates (times a logarithm), however large it is. (Christiani 2020.)
 Documents whose signatures agree in a whole band are candidates. They aren't paired with each
 other: each is compared with the band's leader, the one that shares most bands with others,
 so a group of thousands of copies costs thousands of comparisons. Only where documents
-of a band are still apart afterwards are they compared across the parts.
+of a band are still apart afterwards are they compared across the parts, within a task that
+leaves the links and no other pair.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.arrow_text import mix, shingles, slices
+from meridian.llm.arrow_text import mix, shingles, slices, whole_groups
 from meridian.operators.graph import connected_components
 from meridian.session import materialize, new_work_dir
 
 BANDS, ROWS = 24, 5
 COORDINATES = BANDS * ROWS
+#: Members of a crowded band that are compared in one task with each other, or with as many others.
+BLOCK = 512
 
 
 def _darts(elements: np.ndarray, weights: np.ndarray, until: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +97,34 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["_id", "same1", "same2", "size", "bands"])
 
 
+def _links_across(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of one band but different components that are at least ``threshold`` alike."""
+    for batch in whole_groups(batches, "work", 1 << 22):
+        work, across = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("work", "across"))
+        block, part = (batch.column(c).to_numpy() for c in ("block", "part"))
+        of, found = shingles(batch.column("_text"))
+        found = np.unique(found, return_inverse=True)[1]
+        size = np.bincount(of, minlength=batch.num_rows)
+        first = np.append(0, np.cumsum(size))
+        held = np.zeros(len(found) + 1, bool)
+        edges = np.append(np.flatnonzero(np.append(True, work[1:] != work[:-1])), len(work))
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            parts, counts = np.unique(part[begin:end], return_counts=True)
+            mine, at = found[first[begin]:first[end]], first[begin:end + 1] - first[begin]
+            for row in begin + np.flatnonzero(part[begin:end] != parts[counts.argmax()]):  # the largest part is linked already
+                own = found[first[row]:first[row + 1]]
+                held[own] = True
+                shared = np.diff(np.append(0, np.cumsum(held[mine]))[at])
+                held[own] = False
+                near = (shared >= threshold * (size[row] + size[begin:end] - shared)) & (part[begin:end] != part[row])
+                if across[row]:
+                    near &= block[begin:end] != block[row]
+                b.append(begin + np.flatnonzero(near))
+                a.append(np.full(len(b[-1]), row))
+        yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(np.concatenate(x))) for x in (a, b)], names=["a", "b"])
+
+
 def _similarity(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices([batch], "text_a"):
@@ -142,15 +174,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = materialize(keys.join(leaders, "band").select("a", F.col("node").alias("b")).where("a != b").distinct(), f"{work}/pairs")
     links = materialize(_links(pairs, texts, threshold), f"{work}/links")
 
-    # Members of a band that are still in different groups, and haven't been compared.
+    # Members of a band that are still in different groups.
     groups = materialize(connected_components(links, "a", "b"), f"{work}/groups")
-    placed = keys.select("band", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = keys.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("apart")).where("apart").select("band")
-    placed = materialize(placed.join(apart, "band"), f"{work}/apart")
-    other = placed.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = (placed.withColumnRenamed("node", "a").join(other, "band").where("component < other").select("a", "b").distinct()
-            .join(pairs, ["a", "b"], "left_anti").join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"))
-    more = materialize(_links(rest, texts, threshold), f"{work}/more")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    placed = (placed.join(apart, "band").withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+              .select("node", "block", F.xxhash64("component").alias("part"), (F.col("block") != F.col("other")).alias("across"),
+                      F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("work")))
+    more = materialize(placed.join(texts, "node").repartition("work").sortWithinPartitions("work").mapInArrow(
+        functools.partial(_links_across, threshold), f"a {kind}, b {kind}"), f"{work}/more")
 
     components = connected_components(links.unionByName(more), "a", "b").withColumnRenamed("component", "component_id")
     placed = named.distinct().join(components, "node", "left").select("_id", F.coalesce("component_id", "node").alias("component_id"))
