@@ -208,6 +208,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     schema = f"_id {kind}, _copy long, name long, whole long, start int, n int"
     runs = docs.select("_id", "_copy", "_text").mapInArrow(functools.partial(_find_runs, length), schema)
     again = runs.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
+    again = materialize(again, f"{work}/names")  # so that a very frequent name can be split in the join
     runs = materialize(runs.join(again, "name"), f"{work}/runs")
     copies = materialize(_copies(runs), f"{work}/copies")
     kinds = materialize(copies.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), f"{work}/kinds")
