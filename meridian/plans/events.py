@@ -9,13 +9,14 @@ through the bucketed operators in ``meridian.operators.ordered``.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
-from meridian.functions.common import exact_double_sum, micros, utc_day, utc_hour, utc_week
+from meridian.functions.common import exact_double_sum, micros, norm_lower, utc_day, utc_hour, utc_week
 from meridian.operators.ordered import asof_latest, sessionize, top_k
 from meridian.plans.inputs import distinct_events
+from meridian.session import materialize, new_work_dir
 from meridian.sources.tables import read_table
 
 # DuckDB spellings shared by the reference SQL below.
@@ -71,8 +72,9 @@ def approx_daily_active_users(spark: SparkSession, tables: str, lg_k: int = 14)
 
 
 def _views(spark: SparkSession, tables: str) -> DataFrame:
-    ev = distinct_events(spark, tables).where(F.col("etype") == "view")
-    return ev.withColumn("page", J.object_string_field("props", "page")).where(F.col("page").isNotNull())
+    page = J.object_string_field("props", "page").alias("page")
+    ev = distinct_events(spark, tables, "event_ts", "user_id", page, where=F.col("etype") == "view")
+    return ev.where(F.col("page").isNotNull())
 
 
 def top_pages_daily(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
@@ -93,18 +95,20 @@ SELECT day, rank::INTEGER AS rank, page, views::BIGINT AS views, viewers::BIGINT
 
 
 def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with ``k`` counters over an iterator of batches.
+    """Per-partition Misra-Gries summary with ``k`` counters over an iterator of batches, and
+    the number of rows under a null page.
 
     Each count underestimates the partition's true count by at most n / (k + 1).
     """
     def summarize(batches):
-        summary = pd.Series(dtype="int64")
+        summary, n = pd.Series(dtype="int64"), 0
         for batch in batches:
+            n += len(batch)
             summary = summary.add(batch["page"].value_counts(), fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"page": summary.index.astype(str), "est": summary.values.astype("int64")})
+        yield pd.DataFrame({"page": [*summary.index, None], "est": [*summary, n]})
     return summarize
 
 
@@ -118,22 +122,23 @@ def heavy_hitter_pages(spark: SparkSession, tables: str, support: float = 0.001,
     views = _views(spark, tables).select("page")
     k = int(1 / error)
     summaries = views.mapInPandas(_misra_gries(k), "page STRING, est LONG")
-    est = summaries.groupBy("page").agg(F.sum("est").alias("est_views"))
-    n = views.count()
-    return est.where(F.col("est_views") >= F.lit((support - error) * n))
+    est = materialize(summaries.groupBy("page").agg(F.sum("est").alias("est_views")),
+                      new_work_dir(spark, "heavy_hitter_pages"))
+    n = est.where(F.col("page").isNull()).agg(F.sum("est_views")).first()[0] or 0
+    return est.where(F.col("page").isNotNull() & (F.col("est_views") >= F.lit((support - error) * n)))
 
 # ---------------------------------------------------------------- purchases and errors
 
 
 def purchase_revenue_by_currency(spark: SparkSession, tables: str) -> DataFrame:
     """Daily purchase counts, gross amounts, refunds and item counts per currency."""
-    ev = distinct_events(spark, tables).where(F.col("etype") == "purchase")
     v = J.parse("props")
     items = F.try_variant_get(v, "$.items", "array<variant>")
     qty = F.aggregate(items, F.lit(0).cast("long"),
                       lambda acc, x: acc + F.coalesce(F.try_variant_get(x, "$.qty", "bigint"), F.lit(0).cast("long")))
-    ev = ev.select(utc_day("event_ts").alias("day"), J.object_string_field("props", "currency").alias("currency"),
-                   "value", F.coalesce(F.when(J.is_object(v), qty), F.lit(0).cast("long")).alias("items"))
+    ev = distinct_events(
+        spark, tables, utc_day("event_ts").alias("day"), J.object_string_field("props", "currency").alias("currency"), "value",
+        F.coalesce(F.when(J.is_object(v), qty), F.lit(0).cast("long")).alias("items"), where=F.col("etype") == "purchase")
     return ev.groupBy("day", "currency").agg(
         F.count(F.lit(1)).alias("n_purchases"), exact_double_sum(F.when(F.col("value") > 0, F.col("value"))).alias("gross"),
         F.coalesce(exact_double_sum(F.when(F.col("value") < 0, F.col("value"))), F.lit(0.0)).alias("refunds"),
@@ -155,13 +160,12 @@ FROM p GROUP BY 1, 2
 
 def error_codes_hourly(spark: SparkSession, tables: str) -> DataFrame:
     """Error events per code and UTC hour, with their share of all events of that hour."""
-    ev = distinct_events(spark, tables).withColumn("hour", utc_hour("event_ts"))
-    totals = ev.groupBy("hour").agg(F.count(F.lit(1)).alias("_all"))
-    errors = (ev.where(F.col("etype") == "error")
-              .groupBy("hour", J.object_string_field("props", "code").alias("code"))
-              .agg(F.count(F.lit(1)).alias("n_errors")))
-    return errors.join(totals, "hour").select("hour", "code", "n_errors",
-                                               (F.col("n_errors") / F.col("_all")).alias("share"))
+    error = F.coalesce(F.col("etype") == "error", F.lit(False))
+    ev = distinct_events(spark, tables, utc_hour("event_ts").alias("hour"), error.alias("error"),
+                         F.when(error, J.object_string_field("props", "code")).alias("code"))
+    counts = ev.groupBy("hour", "error", "code").agg(F.count(F.lit(1)).alias("n_errors"))
+    share = F.col("n_errors") / F.sum("n_errors").over(Window.partitionBy("hour"))
+    return counts.withColumn("share", share).where("error").drop("error")
 
 
 ERROR_CODES_HOURLY_SQL = f"""
@@ -181,10 +185,11 @@ def error_spike_hours(spark: SparkSession, tables: str, window_hours: int = 24,
     ``window_hours`` hours and summing per receiving hour, so no single task orders the
     whole series.
     """
-    ev = distinct_events(spark, tables).withColumn("hour", utc_hour("event_ts"))
-    bounds = ev.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    bounds = read_table(spark, tables, "app_events").agg(F.min(utc_hour("event_ts")).alias("lo"),
+                                                         F.max(utc_hour("event_ts")).alias("hi"))
     hours = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"), "lo")
-    errors = ev.where(F.col("etype") == "error").groupBy("hour").agg(F.count(F.lit(1)).alias("n_errors"))
+    errors = distinct_events(spark, tables, utc_hour("event_ts").alias("hour"), where=F.col("etype") == "error")
+    errors = errors.groupBy("hour").agg(F.count(F.lit(1)).alias("n_errors"))
     series = hours.join(errors, "hour", "left").select(
         "hour", "lo", F.coalesce("n_errors", F.lit(0)).cast("long").alias("n_errors"))
     sent = series.select(
@@ -219,8 +224,8 @@ def events_by_region(spark: SparkSession, tables: str) -> DataFrame:
     """Daily events, users and purchases per buyer region (null region for anonymous or
     unknown buyers). Events collapse to one row per (day, user) before the join, so the
     hot user reaches the join as one row per day."""
-    ev = distinct_events(spark, tables)
-    per_user = ev.groupBy(utc_day("event_ts").alias("day"), "user_id").agg(
+    ev = distinct_events(spark, tables, utc_day("event_ts").alias("day"), "user_id", "etype")
+    per_user = ev.groupBy("day", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("etype") == "purchase", 1)).alias("np"))
     buyers = read_table(spark, tables, "buyers").select(F.col("buyer_id").alias("user_id"), "territory_id")
     terr = read_table(spark, tables, "territories").select("territory_id", "region_name")
@@ -241,9 +246,10 @@ GROUP BY 1, 2
 
 
 def signup_weekly_retention(spark: SparkSession, tables: str) -> DataFrame:
-    """Share of each signup-week cohort active k weeks later (weeks start Monday UTC)."""
-    ev = distinct_events(spark, tables).where(F.col("user_id").isNotNull())
-    signup = (ev.where(F.col("etype") == "signup").groupBy("user_id")
+    """Share of each signup-week cohort active k weeks later (weeks start Monday UTC).
+    Redelivered copies change neither the first signup nor the set of active weeks."""
+    ev = read_table(spark, tables, "app_events").where(F.col("user_id").isNotNull())
+    signup = (ev.where(norm_lower("event_type") == "signup").groupBy("user_id")
               .agg(utc_week_of(F.min("event_ts")).alias("signup_week")))
     active = ev.select("user_id", utc_week("event_ts").alias("week")).distinct()
     sizes = signup.groupBy("signup_week").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -273,17 +279,18 @@ SELECT c.signup_week, c.k, z.cohort_size::BIGINT AS cohort_size, c.active::BIGIN
 # ---------------------------------------------------------------- as-of lookups
 
 
-def _typed(spark: SparkSession, tables: str, etype: str) -> DataFrame:
-    return distinct_events(spark, tables).where(F.col("user_id").isNotNull() & (F.col("etype") == etype))
+def _typed(spark: SparkSession, tables: str, etype: str, *columns: str | Column) -> DataFrame:
+    return distinct_events(spark, tables, "user_id", "event_ts", *columns,
+                           where=F.col("user_id").isNotNull() & (F.col("etype") == etype))
 
 
 def purchase_last_click(spark: SparkSession, tables: str) -> DataFrame:
     """Each purchase with the same user's latest click at or before it (as-of join)."""
     purchases = _typed(spark, tables, "purchase").select(
         F.col("event_id").alias("purchase_id"), "user_id", F.col("event_ts").alias("purchase_ts"))
-    clicks = _typed(spark, tables, "click").select(
+    clicks = _typed(spark, tables, "click", J.object_string_field("props", "page").alias("click_page")).select(
         "user_id", F.col("event_ts").alias("purchase_ts"), F.col("event_id").alias("click_id"),
-        F.col("event_ts").alias("click_ts"), J.object_string_field("props", "page").alias("click_page"))
+        F.col("event_ts").alias("click_ts"), "click_page")
     j = asof_latest(purchases, clicks, by=["user_id"], on=["purchase_ts"], tiebreak=["click_id"],
                     payload=["click_id", "click_ts", "click_page"], bucket_seconds=86_400, match="c")
     gap = ((micros("purchase_ts") - micros(F.col("c.click_ts"))) / 1000).cast("long")
@@ -305,10 +312,9 @@ SELECT purchase_id, user_id, purchase_ts, click_id, click_ts, click_page,
 
 def referrer_attribution(spark: SparkSession, tables: str, lookback_hours: int = 24) -> DataFrame:
     """Purchases and amounts per referrer of the user's latest view in the previous day."""
-    purchases = _typed(spark, tables, "purchase").select("event_id", "user_id", "event_ts", "value")
-    views = _typed(spark, tables, "view").select(
-        "user_id", "event_ts", F.col("event_id").alias("view_id"), F.col("event_ts").alias("view_ts"),
-        J.object_string_field("props", "ref").alias("ref"))
+    purchases = _typed(spark, tables, "purchase", "value")
+    views = _typed(spark, tables, "view", J.object_string_field("props", "ref").alias("ref")).select(
+        "user_id", "event_ts", F.col("event_id").alias("view_id"), F.col("event_ts").alias("view_ts"), "ref")
     j = asof_latest(purchases, views, by=["user_id"], on=["event_ts"], tiebreak=["view_id"],
                     payload=["view_ts", "ref"], bucket_seconds=86_400, match="v")
     in_window = F.col("v.view_ts") >= F.col("event_ts") - F.make_dt_interval(hours=F.lit(lookback_hours))
@@ -332,7 +338,7 @@ SELECT ref, count(*)::BIGINT AS n_purchases, sum(value::DECIMAL(38,10))::DOUBLE
 def parse_event_props(spark: SparkSession, tables: str) -> DataFrame:
     """Typed fields of each event's JSON properties, with a status for null, malformed
     and empty payloads. Fields are taken by exact key and only with the expected type."""
-    ev = distinct_events(spark, tables).select("event_id", "props", J.parse("props").alias("v"))
+    ev = distinct_events(spark, tables, "props").withColumn("v", J.parse("props"))
     ok = J.is_object(F.col("v")) & (F.size(F.json_object_keys("props")) > 0)
     status = (F.when(F.col("props").isNull(), "null").when(~J.is_object(F.col("v")), "malformed")
               .when(~ok, "empty").otherwise("ok"))
@@ -385,7 +391,7 @@ FROM s
 
 def hourly_event_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Events, users and value per tumbling UTC hour and event type."""
-    ev = distinct_events(spark, tables)
+    ev = distinct_events(spark, tables, "event_ts", "user_id", "value", "etype")
     return (ev.groupBy(F.window("event_ts", "1 hour").start.alias("window_start"), F.col("etype").alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users"),
                  exact_double_sum("value").alias("value_sum")))
@@ -401,7 +407,7 @@ FROM ev GROUP BY 1, 2
 
 def sliding_event_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Event counts per type in one-hour windows sliding every fifteen minutes."""
-    ev = distinct_events(spark, tables)
+    ev = distinct_events(spark, tables, "event_ts", "user_id", "etype")
     return (ev.groupBy(F.window("event_ts", "1 hour", "15 minutes").start.alias("window_start"),
                        F.col("etype").alias("event_type"))
             .agg(F.count(F.lit(1)).alias("n_events"), F.count_distinct("user_id").alias("n_users")))
@@ -417,7 +423,7 @@ FROM w GROUP BY 1, 2
 
 def user_sessions(spark: SparkSession, tables: str, gap_minutes: int = 30) -> DataFrame:
     """Per-user sessions split by more than ``gap_minutes`` of inactivity."""
-    ev = distinct_events(spark, tables).where(F.col("user_id").isNotNull())
+    ev = distinct_events(spark, tables, "user_id", "event_ts", "etype", where=F.col("user_id").isNotNull())
     s = sessionize(ev, "user_id", "event_ts", gap_minutes * 60,
                    {"n_purchases": (F.col("etype") == "purchase").cast("long")}, bucket_seconds=3_600)
     dur = F.floor((micros("session_end") - micros("session_start")) / F.lit(1_000_000)).cast("long")
@@ -441,9 +447,8 @@ FROM s GROUP BY user_id, sid
 
 def late_arrival_report(spark: SparkSession, tables: str) -> DataFrame:
     """How late events arrive (ingest − event time), per UTC day of event time."""
-    ev = distinct_events(spark, tables)
     lag = micros("ingest_ts") - micros("event_ts")
-    ev = ev.select(utc_day("event_ts").alias("day"), lag.alias("lag"))
+    ev = distinct_events(spark, tables, utc_day("event_ts").alias("day"), lag.alias("lag"))
     c = F.col("lag")
     return ev.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_events"), F.count(F.when(c > 60_000_000, 1)).alias("n_late_1m"),
@@ -468,9 +473,10 @@ FROM l GROUP BY day
 
 def daily_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Per day, users who viewed, then clicked at or after their first view, then bought
-    at or after that click. Built from per-(user, day) minima, so it is all aggregation."""
-    ev = distinct_events(spark, tables).where(F.col("user_id").isNotNull()).select(
-        "user_id", utc_day("event_ts").alias("day"), "event_ts", "etype")
+    at or after that click. Built from per-(user, day) minima, so it is all aggregation, and
+    redelivered copies change nothing."""
+    ev = read_table(spark, tables, "app_events").where(F.col("user_id").isNotNull()).select(
+        "user_id", utc_day("event_ts").alias("day"), "event_ts", norm_lower("event_type").alias("etype"))
     first_view = ev.where(F.col("etype") == "view").groupBy("user_id", "day").agg(F.min("event_ts").alias("fv"))
     first_click = (ev.where(F.col("etype") == "click").join(first_view, ["user_id", "day"])
                    .where(F.col("event_ts") >= F.col("fv")).groupBy("user_id", "day").agg(F.min("event_ts").alias("fc")))
@@ -503,7 +509,7 @@ SELECT d.day, (SELECT count(*) FROM v WHERE v.day = d.day)::BIGINT AS viewers,
 
 def props_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Top-level JSON keys and value types per event type, with first appearance."""
-    ev = distinct_events(spark, tables).select("etype", "event_ts", J.parse("props").alias("v"))
+    ev = distinct_events(spark, tables, "etype", "event_ts", "props").withColumn("v", J.parse("props"))
     ev = ev.where(J.is_object(F.col("v")))
     kv = ev.select("etype", "event_ts",
                    F.explode(F.try_variant_get("v", "$", "map<string,variant>")).alias("key", "val"))

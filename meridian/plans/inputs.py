@@ -8,7 +8,7 @@ all reuse that one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.common import norm_lower, utc_ts
@@ -29,10 +29,15 @@ def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
     return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
 
 
-def distinct_events(spark: SparkSession, tables: str) -> DataFrame:
-    """Events once per event_id, with ``etype`` = event_type trimmed and lower-cased."""
-    ev = read_table(spark, tables, "app_events").dropDuplicates(["event_id"])
-    return ev.withColumn("etype", norm_lower("event_type"))
+def distinct_events(spark: SparkSession, tables: str, *columns: str | Column, where: Column | None = None) -> DataFrame:
+    """Events once per event_id: event_id and ``columns`` (all, if none are given).
+
+    ``columns`` and ``where`` may use ``etype``, the event_type trimmed and lower-cased. Copies
+    are identical rows, so both apply before the shuffle that drops them."""
+    ev = read_table(spark, tables, "app_events").withColumn("etype", norm_lower("event_type"))
+    if where is not None:
+        ev = ev.where(where)
+    return ev.select("event_id", *(columns or [c for c in ev.columns if c != "event_id"])).distinct()
 
 
 def buyer_regions(spark: SparkSession, tables: str) -> DataFrame:

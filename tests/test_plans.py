@@ -19,6 +19,12 @@ def test_year_filter_reaches_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_ts", plan)
 
 
+def test_events_are_filtered_before_copies_are_dropped(spark, sf001):
+    plan = _plan(events.purchase_last_click(spark, sf001))
+    assert plan.count("IsNotNull(user_id)") == plan.count("PushedFilters")
+    assert "SortAggregate" not in _plan(events.user_sessions(spark, sf001))
+
+
 def test_top_k_limits_before_shuffle(spark, sf001):
     assert "WindowGroupLimit" in _plan(events.top_pages_daily(spark, sf001))
 
