@@ -489,7 +489,7 @@ def buyer_profile(spark: SparkSession, tables: str) -> DataFrame:
     ord_stats = (orders.join(per_order, "order_id", "left").groupBy("buyer_id")
                  .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("net").alias("spend"),
                       F.min("order_ts").alias("first_order_ts"), F.max("order_ts").alias("last_order_ts")))
-    ev_stats = (distinct_events(spark, tables).where(F.col("user_id").isNotNull()).groupBy("user_id")
+    ev_stats = (distinct_events(spark, tables, "user_id", "event_ts", "etype", where=F.col("user_id").isNotNull()).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n_events"),
                      F.count(F.when(F.col("etype") == "purchase", 1)).alias("n_purchases"),
                      F.max("event_ts").alias("last_event_ts"))

@@ -8,6 +8,8 @@ blocked cosine scoring, which runs as numpy matrix products inside Arrow batches
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.common import norm_lower
 from meridian.operators.ordered import top_k
-from meridian.operators.vectors import cosine_search, unit_double
+from meridian.operators.vectors import cosine_search, similar_pairs, unit_double
 from meridian.session import new_work_dir
 from meridian.sources.tables import read_table, spread
 
@@ -106,28 +108,31 @@ SELECT query_id, rank::INTEGER AS rank, doc_id, cosine FROM r WHERE rank <= 10
 
 
 def approx_vector_topk(spark: SparkSession, tables: str, k: int = 10, n_lists: int | None = None,
-                       n_probe: int = 4, seed: int = 7) -> DataFrame:
+                       n_probe: int | None = None, seed: int = 7) -> DataFrame:
     """Approximate top ``k`` documents per query with an inverted-file index.
 
     Documents are clustered into ``n_lists`` lists by k-means; each query is compared
     (exactly) only with documents of its ``n_probe`` nearest lists, an equi-join on
-    list id instead of a scan of all documents."""
+    list id instead of a scan of all documents. By default the lists searched grow with the
+    square root of their number, so that recall holds as the lists get more and smaller."""
     v = usable_vectors(spark, tables)
     docs = v.where(F.col("kind") == "doc").select("vec_id", "u", array_to_vector("u").alias("features"))
-    n_docs = docs.count()
-    lists = n_lists or max(2, int(round(n_docs ** 0.5 / 2)))
+    lists = n_lists or max(2, int(round(docs.count() ** 0.5 / 2)))
+    n_probe = n_probe or max(4, math.ceil(2 * lists ** 0.5))
     model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features").fit(docs)
     assigned = model.transform(docs).select(F.col("vec_id").alias("doc_id"), F.col("u").alias("du"),
                                             F.col("prediction").alias("list_id"))
-    # The n_lists centers are a small literal; each query ranks them in place.
-    centers = F.array(*[F.struct(F.lit(i).alias("list_id"), F.array(*[F.lit(float(x)) for x in c]).alias("c"))
-                        for i, c in enumerate(model.clusterCenters())])
+    centers = np.array(model.clusterCenters())
+
+    def nearest_lists(batches):
+        for b in batches:
+            if len(b):
+                q = np.stack(b["qu"])
+                order = np.argsort((centers ** 2).sum(axis=1) - 2 * q @ centers.T, axis=1)[:, :n_probe]
+                yield b.iloc[np.repeat(np.arange(len(b)), order.shape[1])].assign(list_id=order.ravel())
+
     queries = v.where(F.col("kind") == "query").select(F.col("vec_id").alias("query_id"), F.col("u").alias("qu"))
-    dist = F.transform(centers, lambda z: F.struct(
-        F.aggregate(F.zip_with("qu", z["c"], lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, x: s + x).alias("d"),
-        z["list_id"].alias("list_id")))
-    nearest = F.slice(F.array_sort(dist), 1, n_probe)
-    probes = queries.select("query_id", "qu", F.explode(nearest).alias("p")).select("query_id", "qu", "p.list_id")
+    probes = queries.mapInPandas(nearest_lists, "query_id BIGINT, qu ARRAY<DOUBLE>, list_id INT")
     cand = probes.join(assigned, "list_id")
     cos = F.aggregate(F.zip_with("qu", "du", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     scored = cand.select("query_id", "doc_id", cos.alias("cosine"))
@@ -199,8 +204,7 @@ def kmeans_vectors(spark: SparkSession, tables: str, k: int = 10, seeds: tuple[i
 def vector_similarity_join(spark: SparkSession, tables: str, min_cos: float = 0.95) -> DataFrame:
     """All pairs of usable document vectors with cosine ≥ ``min_cos`` (exact)."""
     docs = _side(usable_vectors(spark, tables).where(F.col("kind") == "doc"))
-    pairs = cosine_search(docs, docs, min_cos=min_cos, skip_self=True)
-    return pairs.where(F.col("query_id") < F.col("doc_id")).select(
+    return similar_pairs(docs, min_cos).select(
         F.col("query_id").alias("vec_a"), F.col("doc_id").alias("vec_b"), "cosine")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.graph import connected_components
 from meridian.operators.ordered import asof_latest, running_totals, sessionize
-from meridian.operators.vectors import cosine_search
+from meridian.operators.vectors import cosine_search, similar_pairs
 from tests.conftest import rows_of
 
 T0 = dt.datetime(2024, 1, 1)
@@ -122,3 +122,15 @@ def test_cosine_search_brute_force(spark):
     pairs = rows_of(cosine_search(dd, dd, min_cos=0.5, skip_self=True, chunk=16).select("query_id", "doc_id"))
     sd = unit(docs) @ unit(docs).T
     assert sorted(pairs) == sorted((a, b) for a in range(60) for b in range(60) if a != b and sd[a, b] >= 0.5)
+
+
+def test_similar_pairs_brute_force(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(12, 8))
+    u = unit(np.concatenate([base + rng.normal(size=(12, 8)) * s for s in (0, 0.02, 0.1, 0.2, 0.4)]))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(u)], "id long, u array<double>")
+    s = u @ u.T
+    want = sorted((a, b) for a in range(60) for b in range(a + 1, 60) if s[a, b] >= 0.9)
+    assert len(want) > 12
+    for pivots, chunk in [(1, 7), (9, 4), (60, 100)]:
+        assert rows_of(similar_pairs(df, 0.9, pivots=pivots, chunk=chunk).select("query_id", "doc_id")) == want
