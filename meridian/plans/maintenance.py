@@ -10,6 +10,7 @@ table is never read and overwritten by the same job.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -321,25 +322,34 @@ def partition_stats(df: DataFrame, col: str = "event_date") -> DataFrame:
                                F.sum(F.col("event_id").cast("decimal(38,0)")).cast("decimal(38,0)").alias("checksum"))
 
 
-def read_listed(spark: SparkSession, path: str, schema: str, partition_col: str) -> DataFrame:
-    """Read a partitioned table by listing its partition folders (not a stream sink's
-    file log, which compaction supersedes)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{partition_col}=*")
+VERSIONS_SCHEMA = "version INT, folder STRING"
 
 
-def compact_table(spark: SparkSession, path: str, staging: str, partition_col: str = "event_date",
+def add_version(spark: SparkSession, table: str, version: int, folder: str) -> None:
+    """Name the subfolder that holds the rows of ``table`` from now on. This adds one small
+    file, which readers see whole or not at all."""
+    (spark.createDataFrame([(version, folder)], VERSIONS_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{table}/versions"))
+
+
+def current_version(spark: SparkSession, table: str) -> tuple[int, str]:
+    """Number and path of the folder that holds the rows of ``table``."""
+    last = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{table}/versions").orderBy(F.col("version").desc()).first()
+    return last["version"], f"{table}/{last['folder']}"
+
+
+def compact_table(spark: SparkSession, table: str, schema: str, partition_col: str = "event_date",
                   target_rows_per_file: int = 1_000_000) -> None:
-    """Rewrite every partition of the table at ``path`` into files of at most
-    ``target_rows_per_file`` rows. The compacted rows are staged first; each partition
-    folder is then swapped by the dynamic-overwrite commit, so a reader lists either
-    the old files or the new ones of a partition."""
-    t = spark.read.parquet(path)
-    compacted = t.repartition(partition_col)
-    # After the swap, read the table with read_listed.
-    prev = spark.conf.get("spark.sql.files.maxRecordsPerFile")
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", str(target_rows_per_file))
-    try:
-        compacted.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        replace_partitions(spark, spark.read.parquet(staging), path, [partition_col], None)
-    finally:
-        spark.conf.set("spark.sql.files.maxRecordsPerFile", prev)
+    """Rewrite a versioned table into few files per partition, of at most ``target_rows_per_file``
+    rows each.
+
+    They go to a new folder, which becomes the current version once it is complete, so readers
+    see all old files or all new ones. The old folder stays for those still reading it. Large
+    partitions are written by several tasks. Don't append to the table meanwhile."""
+    version, path = current_version(spark, table)
+    rows = spark.read.schema(schema).parquet(path)
+    folder = uuid.uuid4().hex
+    spread_rows = spark.sql(f"SELECT /*+ REBALANCE({partition_col}) */ * FROM {{rows}}", rows=rows)
+    (spread_rows.write.option("maxRecordsPerFile", target_rows_per_file).partitionBy(partition_col)
+     .parquet(f"{table}/{folder}"))
+    add_version(spark, table, version + 1, folder)

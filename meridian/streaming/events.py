@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
 from meridian.functions.common import exact_double_sum, micros, norm_lower, utc_day
-from meridian.plans.maintenance import replace_partitions
+from meridian.plans.maintenance import add_version, current_version, replace_partitions
 from meridian.session import ensure_utc
 from meridian.sources.tables import SCHEMAS
 
@@ -36,26 +36,44 @@ def _run(writer) -> None:
         raise q.exception()
 
 
-def ingest_events(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                  files_per_batch: int = 1, dedupe_delay: str = "1 hour") -> None:
-    """Process every file that has arrived in ``source_dir``: drop redelivered copies
-    (identical rows, so they share ingest_ts; the de-duplication state is bounded by a
-    watermark on ingest_ts), normalize event types, append clean events partitioned by
-    event_date to ``out_dir``/events and unknown types to ``out_dir``/quarantine."""
-    ev = event_stream(spark, source_dir, files_per_batch)
-    ev = (ev.withWatermark("ingest_ts", dedupe_delay).dropDuplicatesWithinWatermark(["event_id"])
-          .withColumn("event_type", norm_lower("event_type")))
-    good = F.col("event_type").isin(EVENT_TYPES)
-    clean = ev.where(good).withColumns({"event_date": utc_day("event_ts"), "props_ok": J.is_object(J.parse("props"))})
-    bad = ev.where(~good | F.col("event_type").isNull())
-    _run(clean.writeStream.format("parquet").outputMode("append").partitionBy("event_date")
-         .option("checkpointLocation", f"{checkpoint_dir}/clean").option("path", f"{out_dir}/events"))
-    _run(bad.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{checkpoint_dir}/quarantine").option("path", f"{out_dir}/quarantine"))
+def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: str) -> list:
+    """Append the events that the table at ``path`` does not hold yet, by event_id, and return the
+    event dates of the batch. Copies share their event_ts, so only those dates are looked up,
+    however late a copy or a repeated batch comes."""
+    dates = [r[0] for r in batch.select("event_date").distinct().collect()]
+    if dates:
+        stored = spark.read.schema(schema).parquet(path).where(F.col("event_date").isin(dates))
+        new = batch.join(stored.select("event_id"), "event_id", "left_anti")
+        new.write.mode("append").partitionBy("event_date").parquet(path)
+    return dates
+
+
+def ingest_events(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+    """Process every file that has arrived in ``source_dir``: normalize event types, append events
+    not seen before to the table ``out_dir``/events, and those of unknown type to
+    ``out_dir``/quarantine, both partitioned by event_date. Delayed events are kept however late
+    they are. A batch that is repeated after a restart adds only what is missing."""
+    add_version(spark, f"{out_dir}/events", 0, "first")
+    clean, quarantine = current_version(spark, f"{out_dir}/events")[1], f"{out_dir}/quarantine"
+    for path in (clean, quarantine):
+        ensure_table(spark, path, INGESTED_SCHEMA, "event_date")
+    good = F.coalesce(F.col("event_type").isin(EVENT_TYPES), F.lit(False))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        b = batch.dropDuplicates(["event_id"]).withColumns({
+            "event_type": norm_lower("event_type"), "event_date": utc_day("event_ts"),
+            "props_ok": J.is_object(J.parse("props"))}).persist()
+        append_new(spark, b.where(good), clean, INGESTED_SCHEMA)
+        append_new(spark, b.where(~good), quarantine, INGESTED_SCHEMA)
+        b.unpersist()
+
+    _run(event_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge)
+         .option("checkpointLocation", checkpoint_dir))
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(INGESTED_SCHEMA).parquet(f"{out_dir}/events").select(*INGEST_COLUMNS)
+    path = current_version(spark, f"{out_dir}/events")[1]
+    return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
 
 
 def window_counts_watermark(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -119,13 +137,10 @@ def hourly_backfill(spark: SparkSession, source_dir: str, store_dir: str, checkp
     def merge(batch: DataFrame, batch_id: int) -> None:
         b = batch.dropDuplicates(["event_id"]).withColumns({
             "event_type": norm_lower("event_type"), "event_date": utc_day("event_ts")}).persist()
-        dates = [r[0] for r in b.select("event_date").distinct().collect()]
+        dates = append_new(spark, b, raw_path, RAW_SCHEMA)
         if not dates:
             b.unpersist()
             return
-        stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("event_date").isin(dates))
-        new = b.join(stored.select("event_id"), "event_id", "left_anti")
-        new.write.mode("append").partitionBy("event_date").parquet(raw_path)
         hours = b.select(F.date_trunc("hour", "event_ts").alias("window_start")).distinct()
         stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("event_date").isin(dates))
         touched = stored.join(hours, F.date_trunc("hour", stored["event_ts"]) == hours["window_start"], "left_semi")
