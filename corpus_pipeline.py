@@ -2,7 +2,8 @@
 
 Junk goes first, as it is cheap to tell and would cost the later stages most. Then near copies
 go, then passages that later documents repeat. What is left is drawn towards an even mix of
-sources, languages and topics, and encoded.
+sources, languages and topics, and encoded. A document that the mix holds more than once is
+encoded once, with the number of its copies.
 """
 
 from __future__ import annotations
@@ -39,13 +40,14 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample with more even shares of sources, languages and topics."""
-    return mix_documents(docs).where("_drawn").select(docs.columns)
+    """A sample with as many tokens and more even shares of sources, languages and topics, where each
+    document counts ``copies`` times."""
+    return mix_documents(docs).where("_drawn").select(*docs.columns, F.col("_copies").alias("copies"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode_texts(docs)
+    """Token ids of each document, and how often it counts."""
+    return encode_texts(docs, keep=("copies",))
 
 
 STAGES = [("quality", keep_good), ("near copies", drop_near_copies), ("repeated strings", cut_repeats), ("mix", draw_mix), ("token ids", encode)]

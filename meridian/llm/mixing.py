@@ -2,8 +2,9 @@
 
 Iterative proportional fitting: the tokens of each cell (source, language, topic) are scaled
 to the target of each margin in turn, until all margins hold. What a cell was scaled by is its
-weight, and documents are drawn with a chance in proportion to it, so the sample has the
-target shares while documents within a cell keep their mix.
+weight, and documents are drawn as often as it says: by chance below 1, repeatedly above. So the
+sample has the target shares, documents within a cell keep their mix, and a cell's weight has no
+bearing on how many documents of other cells are kept.
 
 Everything runs as DataFrame expressions. The cells are aggregated from all documents.
 """
@@ -67,25 +68,28 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: dict[str, DataFrame] | None = None,
-                  seed: int = 0) -> DataFrame:
+                  seed: int = 0, share: float = 1.0) -> DataFrame:
     """``docs`` with _topic, _tokens, _weight (by which a token counts in the target mix, 1 on average),
-    _chance and _drawn.
+    _chance, _drawn and _copies (how often the sample holds the document, 0 if it isn't drawn).
 
-    Chances are the weights over the largest one, so no chance passes 1 and the drawn documents have
-    the target shares as expected. A draw depends on id and ``seed`` alone (on the text, without
-    id). Null sources and languages are values like others. Texts without tokens are drawn like
-    the rest of their cell, or never, if the cell has none."""
+    The copies hold ``share`` times the tokens of ``docs`` and have the target shares, both as expected.
+    A document's copies are its weight times ``share``, rounded up or down by chance; _chance is that of
+    at least one. A draw depends on id and ``seed`` alone (on the text, without id). Null sources and
+    languages are values like others. Texts without tokens are drawn like the rest of their cell, or
+    never, if the cell has none."""
     work = new_work_dir(docs.sparkSession, "mixing")
     keyed = docs.select("*", F.coalesce("source", F.lit("")).alias("_source"), F.coalesce("lang", F.lit("")).alias("_lang"),
                         topic(F.col(text_col)).alias("_topic"), n_tokens(F.col(text_col)).alias("_tokens"))
     cells = materialize(keyed.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"))
                         .agg(F.sum("_tokens").alias("tokens")), f"{work}/cells")
     scaled = rake(cells, {m: even_targets(cells, m) for m in MARGINS} | (targets or {}))
-    total, most = scaled.where("tokens > 0").agg(F.sum("tokens"), F.max(F.col("scaled") / F.col("tokens"))).first()
-    weight = F.when(F.col("tokens") > 0, F.col("scaled") / F.col("tokens")).otherwise(0.0)
+    total = float(scaled.agg(F.sum("tokens")).first()[0] or 0)
+    weight = F.when(F.col("tokens") > 0, F.col("scaled") / F.col("tokens") * total).otherwise(0.0)
     weights = materialize(scaled.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"),
-                                        (weight * float(total or 0)).alias("_weight"), (weight / float(most or 1)).alias("_chance")), f"{work}/weights")
+                                        weight.alias("_weight")), f"{work}/weights")
     small = weights.count() <= SENT_CELLS
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(1 << 52)) / float(1 << 52)
+    times = F.col("_weight") * float(share)
     return (keyed.join(F.broadcast(weights) if small else weights, ["_source", "_lang", "_topic"])
-            .select(*docs.columns, "_topic", "_tokens", "_weight", "_chance", (draw < F.col("_chance")).alias("_drawn")))
+            .select(*docs.columns, "_topic", "_tokens", "_weight", F.least(times, F.lit(1.0)).alias("_chance"),
+                    (draw < times).alias("_drawn"), F.greatest(F.ceil(times - draw), F.lit(0)).cast("long").alias("_copies")))

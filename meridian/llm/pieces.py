@@ -229,14 +229,16 @@ def _decode(model: tuple, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in own), decode(v, batch.column("_ids"))], names=[*own, "text"])
 
 
-def encode_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, token_ids, n_tokens and exact (decoding gives the text back) for every row of ``docs``. Null
-    and empty texts have no ids. The one kind of text that doesn't come back holds U+2581, which
+def encode_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text",
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """id, token_ids, n_tokens, exact (decoding gives the text back) and the columns ``keep`` for every row
+    of ``docs``. Null and empty texts have no ids. The one kind of text that doesn't come back holds U+2581, which
     the model can't tell from a space."""
     kind = docs.schema[id_col].dataType.simpleString()
-    out = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).mapInArrow(
-        functools.partial(_encode, read_pieces(model_path)), f"_id {kind}, token_ids array<int>, exact boolean")
-    return out.select(F.col("_id").alias(id_col), "token_ids", F.size("token_ids").alias("n_tokens"), "exact")
+    kept = "".join(f"{name} {docs.schema[name].dataType.simpleString()}, " for name in keep)
+    out = docs.select(F.col(id_col).alias("_id"), *keep, F.col(text_col).alias("_text")).mapInArrow(
+        functools.partial(_encode, read_pieces(model_path)), f"_id {kind}, {kept}token_ids array<int>, exact boolean")
+    return out.select(F.col("_id").alias(id_col), "token_ids", F.size("token_ids").alias("n_tokens"), "exact", *keep)
 
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None, id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:

@@ -45,10 +45,10 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """Each document's weight in a more even mix of sources, languages and topics, and whether it is drawn."""
+    """Each document's weight in a more even mix of sources, languages and topics, and how often it is drawn."""
     mixed = mix_documents(table(spark, tables, "documents"))
     return mixed.select("doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_tokens").alias("n_tokens"),
-                        F.col("_weight").alias("weight"), F.col("_chance").alias("chance"), F.col("_drawn").alias("drawn"))
+                        F.col("_weight").alias("weight"), F.col("_chance").alias("chance"), F.col("_drawn").alias("drawn"), F.col("_copies").alias("copies"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:

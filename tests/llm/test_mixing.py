@@ -39,6 +39,24 @@ def test_drawn_documents_have_target_shares(spark):
     assert mixed.agg(F.max("_chance")).first()[0] == pytest.approx(1)
 
 
+def test_a_tiny_cell_costs_other_cells_nothing(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "big").otherwise("small").alias("source"),
+                                      F.lit("en").alias("lang"), F.lit("one two three four").alias("text"))
+    tiny = spark.createDataFrame([(-1, "rare", "xx", "one two")], docs.schema)
+    before, mixed = mix_documents(docs), mix_documents(docs.unionByName(tiny))
+    kept = mixed.where("_drawn AND doc_id >= 0").count()
+    assert kept > 0.9 * 20_000 and kept == pytest.approx(before.where("_drawn").count(), rel=0.02)
+    rare = mixed.where("doc_id = -1").first()
+    assert rare["_chance"] == 1 and rare["_weight"] - 1 < rare["_copies"] < rare["_weight"] + 1
+    # Copies hold as many tokens as all documents, in the target shares.
+    sums = {r["source"]: (r["copies"], r["target"]) for r in mixed.groupBy("source").agg(
+        F.sum(F.col("_copies") * F.col("_tokens")).alias("copies"), F.sum(F.col("_weight") * F.col("_tokens")).alias("target")).collect()}
+    assert sum(copies for copies, _ in sums.values()) == pytest.approx(80_002, rel=0.01)
+    assert all(copies == pytest.approx(target, rel=0.02, abs=2) for copies, target in sums.values())  # one copy of the rare text has 2
+    half = mix_documents(docs, share=0.5).agg(F.sum(F.col("_copies") * F.col("_tokens"))).first()[0]
+    assert half == pytest.approx(40_000, rel=0.02)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (None, None, None, None), (1, "", "a", "en"), (2, "word", None, "en"), (2, "word", None, "en"), (3, "w " * 50_000, "a", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")

@@ -20,9 +20,11 @@ def test_each_stage_takes_effect(spark, folder, request):
     for name, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, tables).checkpoint()
         counts.append(docs.count())
+        columns = columns + ["copies"] if name == "mix" else columns
         assert docs.columns == columns or name == corpus_pipeline.STAGES[-1][0]
     assert counts[0] > counts[1] > counts[2] >= counts[3] > counts[4] == counts[5] > 0
     assert docs.where("NOT exact").count() == 0
+    assert docs.where("copies >= 1").count() == counts[5]
 
 
 def test_empty_table(spark, sf001):
