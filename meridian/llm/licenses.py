@@ -9,6 +9,9 @@ block is compared that can't match:
 * length: a block needs as many different words as must be shared;
 * position: words rarer than the rarest shared one are lost, on both sides.
 
+Notices that differ in a word or two share most words, so a block must also hold the words that
+tell such a licence from its relatives (``TELLING``), one after the other.
+
 Everything runs as DataFrame expressions. Texts are never shuffled; only blocks with a rare
 word are.
 """
@@ -36,6 +39,9 @@ TEMPLATES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License",
 }
 
+#: By label, phrases of which a matching block must hold one. A notice with both conditions (BY-NC-SA) has both labels.
+TELLING = {"cc-by-nc": ("by nc",), "cc-by-sa": ("by sa", "by nc sa")}
+
 # Letters a-z (any case), digits and characters beyond ASCII make words.
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -81,7 +87,7 @@ def _template_words(docs: DataFrame, templates: dict[str, str], threshold: float
 
 def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD, block_words: int = BLOCK_WORDS) -> DataFrame:
     """_id, _copy, start (word), label, containment of every block of ``docs`` (_id, _copy, _text) that
-    holds at least ``threshold`` of a template's words."""
+    holds at least ``threshold`` of a template's words, and one of its label's telling phrases, if it has any."""
     # A few rows, as many as there are templates: their words become part of the plan.
     known = _template_words(docs, templates, threshold).collect()
     prefixes = [(t["template"], t["label"], t["words"], t["needed"], rank, word)
@@ -93,13 +99,16 @@ def matching_blocks(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thre
     starts = F.sequence(F.lit(0), F.greatest(F.size("all") - half - 1, F.lit(0)), F.lit(half))
     rare_words = F.array(*map(F.lit, rare))
     blocks = (able.select("_id", "_copy", "all", F.explode(starts).alias("start"))
-              .select("_id", "_copy", "start", F.array_distinct(F.slice("all", F.col("start") + 1, block_words)).alias("block"))
+              .select("_id", "_copy", "start", F.slice("all", F.col("start") + 1, block_words).alias("run"))
+              .withColumn("block", F.array_distinct("run"))
               .withColumn("word", F.explode(F.array_intersect("block", rare_words))))
     met = blocks.join(F.broadcast(prefixes), "word").where(F.size("block") >= F.col("needed"))
     # The rarest shared word decides what can still be shared; the same block by a later word adds nothing.
     met = met.where((F.size("words") - F.col("rank") >= F.col("needed"))
                     & ~F.arrays_overlap("block", F.slice("words", 1, F.col("rank"))))
     shared = F.size(F.array_intersect("block", "words"))
+    for label, phrases in TELLING.items():
+        met = met.where((F.col("label") != label) | _holds(F.array_join("run", " "), list(phrases)))
     return met.where(shared >= F.col("needed")).select("_id", "_copy", "start", "label", (shared / F.size("words")).alias("containment"))
 
 

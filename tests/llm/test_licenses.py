@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from meridian.llm.licenses import BLOCK_WORDS, PHRASES, TEMPLATES, scan_licenses
+from meridian.llm.licenses import BLOCK_WORDS, PHRASES, TELLING, TEMPLATES, scan_licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -24,7 +24,8 @@ def by_hand(text: str | None) -> tuple:
         block = set(w[start:start + BLOCK_WORDS])
         for label, template in TEMPLATES.items():
             t = set(words(template))
-            if len(t & block) >= 0.8 * len(t):
+            told = any(f" {p} " in f" {' '.join(w[start:start + BLOCK_WORDS])} " for p in TELLING.get(label, ())) or label not in TELLING
+            if len(t & block) >= 0.8 * len(t) and told:
                 best, matched = max(best, len(t & block) / len(t)), matched | {label}
     base = {label for _, label in places}
     return (len(w), len(places), min((i for i, _ in places), default=None), max((i for i, _ in places), default=None),
@@ -46,6 +47,21 @@ def made_up_texts() -> list[str | None]:
     return texts
 
 
+def test_notices_of_related_licences_are_told_apart(spark):
+    expected = {  # notices made up for the test
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc,cc-by-sa",
+        "Licensed under CC BY-NC 3.0": "cc-by,cc-by-nc",
+        "Printed in Raleigh, NC, by us. " + "one two " * 8 + "Licensed under CC BY 4.0": "cc-by",
+        "word " * 47 + "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+    }
+    df = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(df).collect()}
+    assert {text: got[i] for i, text in enumerate(expected)} == expected
+
+
 def test_matches_plain_python(spark):
     texts = made_up_texts()
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, label string").repartition(3)
