@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.arrow_text import Hashes, slices, text_bytes
+from meridian.llm.arrow_text import PART_BYTES, Hashes, slices, text_bytes
 
 BUCKETS = 1 << 15
 SIZES = (3, 4, 5)
@@ -48,12 +48,15 @@ def features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     import pyarrow.compute as pc
     data, at = text_bytes(pc.binary_join_element_wise("^", hosts, "\n", paths, "$", ""))
     rows, buckets = [], []
-    if len(data):
-        hashes, of = Hashes(data), np.repeat(np.arange(len(hosts)), np.diff(at))
-        for size in SIZES:
-            whole = of[:len(data) - size + 1] == of[size - 1:]
-            rows.append(of[:len(data) - size + 1][whole])
-            buckets.append((hashes.every(size)[whole] % np.uint64(BUCKETS)).astype(np.int64))
+    of = np.repeat(np.arange(len(hosts)), np.diff(at))
+    for first in range(0, len(data), PART_BYTES):  # where n-grams start; the last ones reach into the next part
+        end = first + PART_BYTES + max(SIZES) - 1
+        hashes, near = Hashes(data[first:end]), of[first:end]
+        for size in (s for s in SIZES if s <= len(near)):
+            begin = near[:len(near) - size + 1][:PART_BYTES]
+            whole = begin == near[size - 1:][:PART_BYTES]
+            rows.append(begin[whole])
+            buckets.append((hashes.every(size)[:PART_BYTES][whole] % np.uint64(BUCKETS)).astype(np.int64))
     return np.concatenate([np.zeros(0, np.int64), *rows]), np.concatenate([np.zeros(0, np.int64), *buckets])
 
 

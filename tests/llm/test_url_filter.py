@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
-from meridian.llm.url_filter import judge_urls
+import numpy as np
+import pyarrow as pa
+
+from meridian.llm.url_filter import features, fit, judge_urls
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -40,3 +43,16 @@ def test_learns_from_labelled_urls(spark):
     got = judge_urls(df.where("page_id >= 600"), RULES, df.where("page_id < 600"))
     right = got.join(df.select("page_id", "verdict"), ["page_id", "verdict"]).count()
     assert right >= 290
+
+
+def test_learns_from_long_urls():
+    """More bytes than are hashed at once, in many URLs and in one."""
+    bad = [i % 3 == 0 for i in range(3000)]
+    paths = [f"/{'casino' if b else 'science'}/{i:01000}" for i, b in enumerate(bad)]
+    weights = fit(["a.org"] * 3000, paths, bad, turns=20)
+    row, bucket = features(pa.array(["a.org"] * 3000), pa.array(paths))
+    few = features(pa.array(["a.org"]), pa.array(paths[-1:]))
+    assert sorted(bucket[row == 2999]) == sorted(few[1])
+    assert np.isfinite(weights).all() and weights.any()
+    assert len(features(pa.array(["a.org"]), pa.array(["/" + "x" * 3_000_000]))[0]) == 3 * (3_000_000 + 9) - 9
+    assert len(features(pa.array([""]), pa.array([""]))[0]) == 1
