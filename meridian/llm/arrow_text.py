@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of a slice, and the most bytes that are hashed at once (a longer text is cut up).
+#: Bytes of a slice, and the most bytes that are hashed at once (a longer text is hashed in parts).
 SLICE_BYTES = PART_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
@@ -47,6 +47,23 @@ class Hashes:
         return mix((self._sums[end] - self._sums[begin]) * self._inverse[begin] + (end - begin).astype(np.uint64))
 
 
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of spans of ``data`` that come in order and don't overlap, each over its whole length. Those
+    of more than PART_BYTES are hashed in parts, counted from where the span begins."""
+    out, done = np.zeros(len(begin), np.uint64), 0
+    while done < len(begin):  # each turn hashes about PART_BYTES, and whole spans
+        first = begin[done]
+        upto = max(int(np.searchsorted(end, first + PART_BYTES, side="right")), done + 1)
+        if end[done] - first > PART_BYTES:
+            for part in range(first, end[done], PART_BYTES):
+                size = np.array([min(PART_BYTES, end[done] - part)])
+                out[done:upto] = mix(out[done:upto] + Hashes(data[part:part + size[0]]).at(size * 0, size))
+        else:
+            out[done:upto] = Hashes(data[first:end[upto - 1]]).at(begin[done:upto] - first, end[done:upto] - first)
+        done = upto
+    return out
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the n + 1 offsets that part them (null: empty)."""
     column = column.fill_null("")

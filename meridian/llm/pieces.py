@@ -14,6 +14,7 @@ one. The ids are those of the SentencePiece library.
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 from collections.abc import Iterable, Iterator
@@ -24,12 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meridian.llm.arrow_text import PART_BYTES, Hashes, slices, text_bytes
+from meridian.llm.arrow_text import slices, span_hashes, text_bytes
 from meridian.llm.suffix_dedup import suffix_ranks
 
 SPACE = "▁"  # how a vocabulary writes a space
 #: Bytes of text that are encoded together, and encoded units that a worker remembers.
 TOGETHER, REMEMBERED = 1 << 22, 1_000_000
+#: Bytes of new units that are encoded at once; a longer unit is encoded in parts.
+LEARNT_BYTES = 1 << 18
 OTHER = -1  # stands for a character without a piece, which is written as its bytes
 
 
@@ -108,8 +111,8 @@ def _edges(v: Vocabulary, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[at], np.repeat(v.known, count)
 
 
-def _relax(v: Vocabulary, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each unit (a row of ``data``, cut at ``at``), one after the other, and how many."""
+def _all_edges(v: Vocabulary, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """start, piece and size of every edge in the units of ``data`` (cut at ``at``)."""
     unit = np.repeat(np.arange(len(at) - 1), np.diff(at))
     spaced = np.zeros(len(data) + len(at) - 1, np.uint8)
     spaced[np.arange(len(data)) + unit] = data + 1
@@ -122,8 +125,13 @@ def _relax(v: Vocabulary, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
     single = np.zeros(len(data), bool)
     single[start[size == np.append(width, 0)[np.searchsorted(heads, start)]]] = True
     lost = ~single[heads]
-    start, piece, size = np.append(start, heads[lost]), np.append(piece, np.full(lost.sum(), OTHER)), np.append(size, width[lost])
+    return np.append(start, heads[lost]), np.append(piece, np.full(lost.sum(), OTHER)), np.append(size, width[lost])
 
+
+def _relax(v: Vocabulary, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each unit (a row of ``data``, cut at ``at``), one after the other, and how many."""
+    unit = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    start, piece, size = _all_edges(v, data, at)
     reach = start + size - at[unit[start]]  # where an edge ends in its unit
     order = np.argsort(reach, kind="stable")
     start, piece, size, reach = start[order], piece[order], size[order], reach[order]
@@ -156,14 +164,49 @@ def _relax(v: Vocabulary, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray,
     return ids, totals
 
 
+def _relax_long(v: Vocabulary, data: np.ndarray) -> np.ndarray:
+    """The ids of one unit of any length. Only the edges that end in one part of it are held at a time."""
+    last, back = array.array("i", [OTHER]) * len(data), array.array("q", [0]) * len(data)
+    done = 0
+    while done < len(data):
+        upto = min(done + LEARNT_BYTES, len(data))
+        while upto < len(data) and data[upto] & 0xC0 == 0x80:  # parts no character
+            upto += 1
+        first = max(done - v.longest, 0)
+        start, piece, size = _all_edges(v, data[first:upto], np.array([0, upto - first]))
+        end = start + size - 1
+        order = np.argsort(end, kind="stable")
+        order = order[end[order] >= done - first]
+        for s, p, e in zip((start[order] + first).tolist(), piece[order].tolist(), (end[order] + first).tolist(), strict=True):
+            before = last[s - 1] if s else OTHER
+            if before != OTHER and p != OTHER:
+                code = before * len(v.pieces) + p
+                if not (v.pairs[code] if code in v.pairs else v.apart(np.array([code]))[0]):
+                    continue
+            last[e], back[e] = p, s
+        done = upto
+    ids, end = array.array("i"), len(data) - 1
+    while end >= 0:
+        if last[end] == OTHER:
+            ids.extend(v.zero + int(x) for x in data[back[end]:end + 1][::-1])
+        else:
+            ids.append(last[end])
+        end = back[end] - 1
+    return np.array(ids, np.int32)[::-1]
+
+
 def _learn(v: Vocabulary, units: np.ndarray, pieces: list[np.ndarray]) -> None:
     """Encode new units and remember them by their hashes."""
     sizes = np.array([len(p) for p in pieces])
     found, totals, begin = [], [], 0
     while begin < len(pieces):
         ends = np.cumsum(sizes[begin:])
-        end = begin + max(1, int(np.searchsorted(ends, PART_BYTES // 4, side="right")))
-        ids, total = _relax(v, np.concatenate(pieces[begin:end]), np.append(0, ends[:end - begin]))
+        end = begin + max(1, int(np.searchsorted(ends, LEARNT_BYTES, side="right")))
+        if sizes[begin] > LEARNT_BYTES:
+            ids = _relax_long(v, pieces[begin])
+            total = np.array([len(ids)])
+        else:
+            ids, total = _relax(v, np.concatenate(pieces[begin:end]), np.append(0, ends[:end - begin]))
         found.append(ids)
         totals.append(total)
         begin = end
@@ -189,12 +232,7 @@ def encode(v: Vocabulary, texts: pa.Array) -> pa.ListArray:
     cut[at[at < len(data)]] = True
     begin = np.flatnonzero(cut)
     end = np.append(begin[1:], len(data))[:len(begin)]
-    units, part = np.zeros(len(begin), np.uint64), 0
-    while part < len(begin):
-        upto = max(part + 1, int(np.searchsorted(end, begin[part] + PART_BYTES, side="right")))
-        units[part:upto] = Hashes(data[begin[part]:end[upto - 1]]).at(begin[part:upto] - begin[part], end[part:upto] - begin[part])
-        part = upto
-    different, first, place = np.unique(units, return_index=True, return_inverse=True)
+    different, first, place = np.unique(span_hashes(data, begin, end), return_index=True, return_inverse=True)
     new = ~np.isin(different, v.units, assume_unique=True)
     if new.any():
         _learn(v, different[new], [data[begin[i]:end[i]] for i in first[new]])

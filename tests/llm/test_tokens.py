@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 
-from meridian.llm.pieces import decode_ids, encode_texts
+from meridian.llm.pieces import Vocabulary, decode_ids, encode, encode_texts, read_pieces
 from meridian.llm.word_pieces import Automaton, count_tokens, word_pieces
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
@@ -34,6 +35,15 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark):
     assert encode_texts(df.limit(0)).count() == 0
 
 
+@needs_vocabulary
+def test_very_long_stretches_without_a_cut():
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    v = Vocabulary(*read_pieces())
+    texts = ["the" * 800_000 + "re", "the" * 800_000 + "m", "is", "aé龘" * 50_000]
+    assert encode(v, pa.array(texts)).to_pylist() == model.encode(texts)
+
+
 def longest_match(word: str, first: set, later: set) -> int:
     data, pieces, at, count = word.encode(), {p.encode() for p in first}, 0, 0
     while at < len(data):
