@@ -120,13 +120,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     cut[at] = True
     begin = np.flatnonzero(inside & (cut | ~np.append(False, inside[:-1])))
     end = np.flatnonzero(inside[:-1] & (cut[1:] | ~inside[1:])) + 1
-    words, skipped = [np.zeros(0, np.uint64)], 0
-    while skipped < len(begin):  # each turn hashes about PART_BYTES, and whole words
-        upto = max(int(np.searchsorted(end, begin[skipped] + PART_BYTES, side="right")), skipped + 1)
-        first, last = begin[skipped], min(end[upto - 1], begin[skipped] + 2 * PART_BYTES)
-        words.append(Hashes(data[first:last]).at(begin[skipped:upto] - first, np.minimum(end[skipped:upto], last) - first))
-        skipped = upto
-    return np.searchsorted(at, begin, side="right") - 1, np.concatenate(words)
+    return np.searchsorted(at, begin, side="right") - 1, span_hashes(data, begin, end)
 
 
 def shingles(column: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meridian.llm.arrow_text import mix, shingles
@@ -28,6 +29,12 @@ def test_signatures_of_sets_of_very_different_size():
     assert (signed[0] == signed[2]).mean() < 0.02
 
 
+def test_long_words_are_told_apart_by_their_ends():
+    long = "0f" * (3 << 19)
+    text, found = shingles(pa.array([long + "1", long + "2", long + "1"]))
+    assert text.tolist() == [0, 1, 2] and found[0] == found[2] != found[1]
+
+
 def words_by_hand(text: str | None) -> set:
     w = "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
     return {tuple(w[i:i + 5]) for i in range(max(len(w) - 4, min(len(w), 1)))}
