@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.dart_dedup import near_duplicates
+from meridian.llm.language import identify_languages, learn_languages
 from meridian.llm.licenses import scan_licenses
 from meridian.llm.mixing import mix_documents
 from meridian.llm.pieces import encode_texts
@@ -79,3 +80,11 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The number of word pieces of each document."""
     return count_tokens(table(spark, tables, "documents"), word_pieces())
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of each document by its text alone, learned from three quarters of the documents."""
+    docs = table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    samples = learn_languages(docs.where(~held_out))
+    return identify_languages(docs, samples, keep={"doc_id": F.col("doc_id"), "held_out": held_out})
