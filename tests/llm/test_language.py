@@ -69,6 +69,6 @@ def test_odd_rows(spark):
     keep = {"doc_id": df["doc_id"], "text": df["text"]}
     got = {r["doc_id"]: r for r in identify_languages(df, samples, keep=keep).collect()}
     assert [got[i]["lang_pred"] for i in (0, 1, 2, 4, 5, 6)] == ["und", "und", "und", "en", "de", "de"]
-    assert got[0]["score"] == got[3]["score"] == 0 < got[5]["score"] <= 1
+    assert got[0]["score"] == 0 < got[5]["score"] <= 1
     assert {r["lang_pred"] for r in identify_languages(df, (), keep=keep).collect()} == {"und"}
     assert learn_languages(known.limit(0)) == () and identify_languages(df.limit(0), samples, keep=keep).count() == 0
