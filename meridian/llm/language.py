@@ -147,15 +147,16 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     """A sample of each language in ``labelled``: up to ``most_texts`` texts picked by hash, and of each a
     stretch of up to ``most_letters`` letters from a place that the hash tells. Its size doesn't grow
     with the table. Rows with a null or blank text or a null language teach nothing."""
-    chosen = F.xxhash64(F.col(id_col), F.lit("language"))
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    picked = top_k(usable.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), chosen.alias("_hash")).distinct(),
-                   ["_lang"], [F.col("_hash"), F.col("_id")], most_texts).drop("rank")
+    known = labelled.where(F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text"), F.xxhash64(F.col(id_col), F.lit("language")).alias("_hash"))
+    # Four times as many as needed meet in a task. The counts have a row for each language.
+    share = known.groupBy(F.col("_lang").alias("_lang2")).agg((F.lit(4.0 * most_texts) / F.count(F.lit(1))).alias("_share"))
     start = F.pmod("_hash", F.greatest(F.length("_text") - most_letters, F.lit(1))).cast("int") + 1
-    texts = labelled.select(F.col(id_col).alias("_id2"), F.col(lang_col).alias("_lang2"), F.col(text_col).alias("_text"))
-    rows = (texts.join(picked, (F.col("_id2") == F.col("_id")) & (F.col("_lang2") == F.col("_lang")))
-            .select("_lang", "_hash", F.col("_text").substr(start, F.lit(most_letters)).alias("_part")).distinct()
-            .orderBy("_lang", "_hash", "_part").collect())
+    part = F.col("_text").substr(start, F.lit(most_letters)).alias("_part")
+    some = (known.join(F.broadcast(share), F.col("_lang") == F.col("_lang2"))
+            .where((F.pmod("_hash", F.lit(1 << 20)) < F.col("_share") * (1 << 20)) & F.col("_id").isNotNull() & F.col("_text").rlike(r"\p{L}")))
+    rows = top_k(some.select("_lang", "_hash", "_id", part).distinct(), ["_lang"], [F.col("_hash"), F.col("_id"), F.col("_part")], most_texts)
+    rows = rows.orderBy("_lang", "rank").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["_lang"], []).append(row["_part"])
