@@ -16,14 +16,32 @@ import pyarrow.compute as pc
 #: Bytes of a slice, and the most bytes that are hashed at once (a longer text is hashed in parts).
 SLICE_BYTES = PART_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15
+#: Hashes of strings are polynomials in this base modulo a prime, 2^61 - 1.
+_BASE = 0x1E3779B97F4A7C15
+_PRIME, _LOW31, _LOW30 = np.uint64((1 << 61) - 1), np.uint64((1 << 31) - 1), np.uint64((1 << 30) - 1)
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    x = (x & _PRIME) + (x >> np.uint64(61))
+    return np.where(x >= _PRIME, x - _PRIME, x)
+
+
+def _joined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """high * 2^31 + low modulo the prime, without leaving 64 bits."""
+    return _reduced((high >> np.uint64(30)) + ((high & _LOW30) << np.uint64(31)) + low)
+
+
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    a_high, a_low, b_high, b_low = a >> np.uint64(31), a & _LOW31, b >> np.uint64(31), b & _LOW31
+    return _joined(a_low * b_high + a_high * b_low, ((a_high * b_high) << np.uint64(1)) + a_low * b_low)
 
 
 @functools.cache
 def _powers(base: int) -> np.ndarray:
-    out = np.full(2 * PART_BYTES, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    out = np.array([1], np.uint64)
+    while len(out) < 2 * PART_BYTES:
+        out = np.append(out, _times(out, np.uint64(pow(base, len(out), int(_PRIME)))))
+    return out
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -33,18 +51,18 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class Hashes:
-    """Hashes of any substring of ``data`` from one running sum (arithmetic modulo 2^64)."""
+    """Hashes of any substring of ``data`` (at most 2 * PART_BYTES) from one running sum."""
 
     def __init__(self, data: np.ndarray):
-        self._inverse = _powers(pow(_BASE, -1, 1 << 64))
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE)[:len(data)], out=self._sums[1:])
+        self._inverse = _powers(pow(_BASE, -1, int(_PRIME)))
+        value, power = data.astype(np.uint64) + np.uint64(1), _powers(_BASE)[:len(data)]
+        self._sums = np.append(np.uint64(0), _joined(np.cumsum(value * (power >> np.uint64(31))), np.cumsum(value * (power & _LOW31))))
 
     def every(self, width: int) -> np.ndarray:
-        return mix((self._sums[width:] - self._sums[:-width]) * self._inverse[:len(self._sums) - width])
+        return mix(_times(_reduced(self._sums[width:] + _PRIME - self._sums[:-width]), self._inverse[:len(self._sums) - width]))
 
     def at(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._sums[end] - self._sums[begin]) * self._inverse[begin] + (end - begin).astype(np.uint64))
+        return mix(_times(_reduced(self._sums[end] + _PRIME - self._sums[begin]), self._inverse[begin]) + (end - begin).astype(np.uint64))
 
 
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:

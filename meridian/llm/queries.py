@@ -13,7 +13,7 @@ from meridian.llm.pieces import encode_texts
 from meridian.llm.quality import fit_quality, learned_from, quality_score
 from meridian.llm.suffix_dedup import remove_repeats
 from meridian.llm.topk import nearest
-from meridian.llm.url_filter import judge_urls
+from meridian.llm.url_filter import judge_urls, labelled_urls
 from meridian.llm.vector_dedup import near_duplicate_vectors
 from meridian.llm.word_pieces import count_tokens, word_pieces
 from meridian.sources.tables import table_path
@@ -74,7 +74,7 @@ def token_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Whether to allow or block each page's URL."""
-    return judge_urls(table(spark, tables, "pages"), URL_RULES)
+    return judge_urls(table(spark, tables, "pages"), URL_RULES, labelled_urls(spark))
 
 
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:

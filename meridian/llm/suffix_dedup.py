@@ -187,9 +187,12 @@ def _windows(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _settled(runs: DataFrame, copies: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Spans of the runs (windows) that occur again as a whole."""
-    repeated = runs.join(copies.where("places > 1").select("name", "whole", "first"), ["name", "whole"])
+    many = copies.where("places > 1")
+    repeated = runs.join(many.select("name", "whole"), ["name", "whole"], "left_semi")
     if keep_first:
-        repeated = repeated.where(F.struct("_id", "_copy", "start") != F.col("first"))
+        first = many.select(F.col("name").alias("_name"), F.col("whole").alias("_whole"), "first")
+        repeated = repeated.join(first, (F.col("name") == F.col("_name")) & (F.col("whole") == F.col("_whole"))
+                                 & (F.struct("_id", "_copy", "start") == F.col("first")), "left_anti")
     return repeated.select("_id", "_copy", F.col("start").alias("begin"), (F.col("start") + F.col("n") + (length - 1)).alias("end"))
 
 

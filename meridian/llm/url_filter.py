@@ -1,17 +1,20 @@
 """Allow or block URLs: listed rules first, a learned judgement for the rest.
 
 The model is a logistic regression on hashed character n-grams of host and path. It is
-trained from a small table of labelled URLs, which fits on one machine by its bound.
+trained from a small table of labelled URLs, which fits on one machine by its bound. The one
+that comes with the package, ``labelled_urls.txt``, has invented addresses of both kinds under
+many domains: reading matter, and gambling, pornography, fake shops, phishing and the like.
 """
 
 from __future__ import annotations
 
 import functools
+import importlib.resources
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm.arrow_text import PART_BYTES, Hashes, slices, text_bytes
@@ -24,6 +27,12 @@ LABELLED = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def labelled_urls(spark: SparkSession) -> DataFrame:
+    """url and verdict (allow or block) of the addresses that come with the package."""
+    lines = importlib.resources.files("meridian.llm").joinpath("labelled_urls.txt").read_text("utf-8").splitlines()
+    return spark.createDataFrame([tuple(reversed(line.split(" ", 1))) for line in lines], "url string, verdict string")
+
+
 def url_host(url: Column) -> Column:
     """What stands after the first :// up to the next /, ? or #, in lower case (A-Z); else empty."""
     return F.translate(F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), F.lit("")), UPPER, LOWER)
@@ -88,22 +97,21 @@ def _score(weights: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[p
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(chance)], names=[*part.schema.names, "score"])
 
 
-def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame | None = None, id_col: str = "page_id", url_col: str = "url",
+def judge_urls(urls: DataFrame, rules: dict[str, str], labelled: DataFrame, id_col: str = "page_id", url_col: str = "url",
                most_labelled: int = LABELLED) -> DataFrame:
     """id, host, path, rule, verdict (allow or block) and score (the model's chance that a URL is to be
     blocked) for every row of ``urls``.
 
     ``rules`` maps host/path to a verdict; the longest that fits decides, else the model does.
-    ``labelled`` (url, verdict) trains it; by default, the URLs that rules decide do. At most
-    ``most_labelled`` different ones are used, picked by hash. URLs that are null or have no ://
+    ``labelled`` (url, verdict) trains it. At most ``most_labelled`` different ones are used, picked by
+    hash. URLs that are null or have no ://
     have empty host and path; without any labelled URL the model allows all."""
     def parts(df: DataFrame, *more: str) -> DataFrame:
         return df.select(*more, url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
 
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     decided = F.element_at(F.create_map(*(F.lit(x) for pair in rules.items() for x in pair)), rule) if rules else F.lit(None).cast("string")
-    known = parts(labelled, "verdict") if labelled is not None else parts(urls).withColumn("verdict", decided)
-    sample = (known.where("verdict IS NOT NULL AND host IS NOT NULL").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
+    sample = (parts(labelled, "verdict").where("verdict IS NOT NULL AND host IS NOT NULL").groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
               .orderBy(F.xxhash64("host", "path"), "host", "path").limit(most_labelled).collect())
     weights = fit([r["host"] for r in sample], [r["path"] for r in sample], [r["verdict"] == "block" for r in sample])
 

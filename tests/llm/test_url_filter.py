@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from meridian.llm.url_filter import features, fit, judge_urls
+from meridian.llm.queries import table
+from meridian.llm.url_filter import features, fit, judge_urls, labelled_urls
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
@@ -26,12 +27,12 @@ def test_parts_and_rules(spark):
     urls = [None, "", "example.com/en/", "http://Example.COM/en/1?x=/fr/", "https://www.example.com/en/2#a", "http://a.www.example.com/en/", "http://notexample.com/en/x",
             "http://x.net/es/", "http://x.net/es", "http://net/es/1", "http://com", "http://com/", "a://b://c.com/d", "http://É.com/é", "http://h.com?u=/en/", "x\n://host.com/\ny", "http://" + "a" * 50_000 + ".com/"]
     df = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, host string")
-    got = {r["page_id"]: r for r in judge_urls(df, RULES).collect()}
+    got = {r["page_id"]: r for r in judge_urls(df, RULES, labelled_urls(spark)).collect()}
     for i, url in enumerate(urls):
         r = got[i]
         assert (r["host"], r["path"], r["rule"]) == by_hand(url), url
         assert r["verdict"] == RULES[r["rule"]] if r["rule"] else r["verdict"] in ("allow", "block")
-    assert judge_urls(df.limit(0), RULES).count() == 0
+    assert judge_urls(df.limit(0), RULES, labelled_urls(spark)).count() == 0
 
 
 def test_learns_from_labelled_urls(spark):
@@ -56,3 +57,20 @@ def test_learns_from_long_urls():
     assert np.isfinite(weights).all() and weights.any()
     assert len(features(pa.array(["a.org"]), pa.array(["/" + "x" * 3_000_000]))[0]) == 3 * (3_000_000 + 9) - 9
     assert len(features(pa.array([""]), pa.array([""]))[0]) == 1
+
+
+def test_held_out_part_of_the_labelled_urls(spark):
+    """Each URL is judged by a model that learned from others only. Most of them share words with some other."""
+    rows = [(i, r["url"], r["verdict"]) for i, r in enumerate(labelled_urls(spark).collect())]
+    df = spark.createDataFrame(rows, "page_id long, url string, verdict string")
+    right = 0
+    for part in range(6):
+        judged = judge_urls(df.where(f"page_id % 6 = {part}"), {}, df.where(f"page_id % 6 != {part}"))
+        right += judged.join(df.select("page_id", "verdict"), ["page_id", "verdict"]).count()
+    assert right >= 0.85 * len(rows)
+
+
+def test_ordinary_urls_stay(spark, sf001):
+    """No page of the tables is of a kind that the labelled URLs block."""
+    judged = judge_urls(table(spark, sf001, "pages"), {}, labelled_urls(spark))
+    assert judged.where("verdict = 'block'").count() <= 0.05 * judged.count()
