@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meridian.session import materialize
+
 _UNBOUNDED = Window.unboundedPreceding
 
 
@@ -148,3 +150,62 @@ def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
     in each partition before the shuffle (a partial group limit)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+
+
+def number_stretches(df: DataFrame, by: Sequence[str], order: Sequence[str], gap_seconds: int, closes: Column | None = None,
+                     *, bucket_seconds: int = 3_600, number: str = "stretch") -> DataFrame:
+    """Every row of ``df`` with the ``number`` of its stretch, which rises along ``order`` within its key.
+
+    A stretch begins at a key's first row, after a gap of more than ``gap_seconds``, and after a row for
+    which ``closes`` holds. ``order`` must be a total order within a key and start with a TIMESTAMP column;
+    keys are never null. Rows are numbered inside ``(key, bucket)``; a row for each bucket tells whether
+    its first row goes on from the bucket before, and how many stretches began earlier.
+    """
+    by, order = list(by), list(order)
+    far = lambda before, at: F.unix_micros(at) - F.unix_micros(before) > F.lit(gap_seconds * 1_000_000)
+    d = df.withColumn("_bk", time_bucket(order[0], bucket_seconds)).withColumn("_shut", F.coalesce(closes, F.lit(False)) if closes is not None else F.lit(False))
+    w = Window.partitionBy(*by, "_bk").orderBy(*order)
+    opens = F.lag("_shut").over(w) | far(F.lag(order[0]).over(w), F.col(order[0]))
+    d = d.withColumn("_opens", F.coalesce(opens, F.lit(False)).cast("long"))
+    d = d.withColumn("_n", F.sum("_opens").over(w.rowsBetween(_UNBOUNDED, Window.currentRow)))
+
+    buckets = d.groupBy(*by, "_bk").agg(F.min(order[0]).alias("_first"), F.sum("_opens").alias("_inside"),
+                                        F.max_by(F.struct(F.col(order[0]).alias("ts"), "_shut"), F.struct(*order)).alias("_last"))
+    wb = Window.partitionBy(*by).orderBy("_bk")
+    before = F.lag("_last").over(wb)
+    buckets = buckets.withColumn("_new", F.coalesce(before["_shut"] | far(before["ts"], F.col("_first")), F.lit(True)).cast("long"))
+    earlier = F.sum("_new").over(wb.rowsBetween(_UNBOUNDED, Window.currentRow)) + F.coalesce(
+        F.sum("_inside").over(wb.rowsBetween(_UNBOUNDED, -1)), F.lit(0))
+    numbered = d.join(buckets.select(*by, "_bk", earlier.alias("_earlier")), [*by, "_bk"])
+    return numbered.select(*df.columns, (F.col("_n") + F.col("_earlier")).alias(number))
+
+
+def next_row(df: DataFrame, by: Sequence[str], order: Sequence[str], payload: Sequence[str], *, bucket_seconds: int = 3_600,
+             name: str = "next") -> DataFrame:
+    """Every row of ``df`` with the ``payload`` columns of the row that follows in ``order`` within its key,
+    as struct ``name`` (null for a key's last row).
+
+    ``order`` must be a total order within a key and start with a TIMESTAMP column; keys are never null.
+    The last row of each ``(key, bucket)`` takes the first row of the next bucket that has one.
+    """
+    by, order = list(by), list(order)
+    d = df.withColumn("_bk", time_bucket(order[0], bucket_seconds))
+    following = F.lead(F.struct(*payload)).over(Window.partitionBy(*by, "_bk").orderBy(*order))
+    first = d.groupBy(*by, "_bk").agg(F.min_by(F.struct(*payload), F.struct(*order)).alias("_first"))
+    later = first.select(*by, "_bk", F.lead("_first").over(Window.partitionBy(*by).orderBy("_bk")).alias("_later"))
+    joined = d.withColumn("_following", following).join(later, [*by, "_bk"])
+    return joined.select(*df.columns, F.coalesce("_following", "_later").alias(name))
+
+
+def number_all(df: DataFrame, order: Sequence[Column], path: str, number: str = "place") -> DataFrame:
+    """Every row of ``df`` with its ``number`` from 1 in ``order`` (a total order) over the whole table, which
+    is written to the new folder ``path``. Rows are sorted by ranges, one for each task; only the ranges'
+    sizes, a row for each, are summed up in one task and sent to all."""
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    rows = materialize(dealt, path)
+    part = F.shiftright("_at", 33)  # the partition; below it, rows count from 0
+    sizes = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = F.sum("_size").over(Window.orderBy("_part").rowsBetween(_UNBOUNDED, -1))
+    sizes = sizes.select("_part", F.coalesce(earlier, F.lit(0)).alias("_earlier"))
+    return rows.join(F.broadcast(sizes), part == F.col("_part")).select(
+        *df.columns, (F.col("_at").bitwiseAND((1 << 33) - 1) + F.col("_earlier") + 1).alias(number))

@@ -106,6 +106,45 @@ def user_sessions_stream(spark: SparkSession, source_dir: str, out_dir: str, che
          .option("path", out_dir))
 
 
+def _user_events(spark: SparkSession, source_dir: str, files_per_batch: int, delay: str) -> DataFrame:
+    """event_id, event_ts, user_id and etype of events with a user, each once."""
+    ev = event_stream(spark, source_dir, files_per_batch).where(F.col("user_id").isNotNull())
+    ev = ev.select("event_id", "event_ts", "user_id", norm_lower("event_type").alias("etype"))
+    return ev.withWatermark("event_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
+
+
+def abandoned_visits(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                     files_per_batch: int = 1, patience: str = "30 minutes", delay: str = "1 hour") -> None:
+    """Append to ``out_dir`` each click that no other click or purchase of its user follows within
+    ``patience`` (that long after it still counts), once the watermark has passed that time.
+
+    Clicks and purchases no further apart form a session window, which stays open while a later one may
+    join it. Only its last event can be an abandoned click."""
+    ev = _user_events(spark, source_dir, files_per_batch, delay).where(F.col("etype").isin("click", "purchase"))
+    runs = ev.groupBy("user_id", F.session_window("event_ts", f"{patience} 1 microsecond")).agg(F.max(F.struct("event_ts", "event_id", "etype")).alias("last"))
+    out = runs.where("last.etype = 'click'").select(F.col("last.event_id").alias("click_id"), "user_id", F.col("last.event_ts").alias("click_ts"))
+    _run(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+         .option("path", out_dir))
+
+
+def views_before_purchases(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                           files_per_batch: int = 1, span: str = "1 hour", delay: str = "1 hour") -> None:
+    """Append to ``out_dir`` each purchase with the number of its user's views in the ``span`` up to it, both
+    ends included, once the watermark rules out further views.
+
+    Purchases are joined with views of two streams over the same files. Both sides wait for each other: a
+    purchase for views that arrive late, a view for each purchase that it may precede. Purchases without a
+    view come out of the outer join when their time is up."""
+    purchases = _user_events(spark, source_dir, files_per_batch, delay).where("etype = 'purchase'").select(
+        F.col("event_id").alias("purchase_id"), "user_id", F.col("event_ts").alias("purchase_ts"))
+    views = _user_events(spark, source_dir, files_per_batch, delay).where("etype = 'view'").select(
+        F.col("event_id").alias("view_id"), F.col("user_id").alias("viewer"), F.col("event_ts").alias("view_ts"))
+    led = F.expr(f"user_id = viewer AND view_ts >= purchase_ts - INTERVAL {span} AND view_ts <= purchase_ts")
+    counts = purchases.join(views, led, "left_outer").groupBy("purchase_id", "user_id", "purchase_ts").agg(F.count("view_id").alias("n_views"))
+    _run(counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+         .option("path", out_dir))
+
+
 def hourly_counts(events: DataFrame) -> DataFrame:
     """window_start, event_type, n_events, n_users, value_sum of distinct events."""
     return (events.groupBy(F.date_trunc("hour", "event_ts").alias("window_start"), "event_type")
