@@ -64,7 +64,7 @@ SELECT from_page, to_page, n::BIGINT AS n_moves, u::BIGINT AS n_users, (n / sum(
 # ---------------------------------------------------------------- page_importance
 
 
-def page_importance(spark: SparkSession, tables: str, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_importance(spark: SparkSession, tables: str, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """Views and score of each page, where a page is important if users come to it from important pages.
 
     Scores solve the weighted PageRank equations: a page passes ``damping`` of its score on, in proportion
@@ -81,16 +81,17 @@ def page_importance(spark: SparkSession, tables: str, damping: float = 0.85, tol
         "from_page", "to_page", (F.col("n") / F.col("n_out")).alias("part"))
     edges = materialize(edges, f"{work}/edges")
 
-    scores, turn, change = pages.withColumn("score", F.lit(1.0 / max(count, 1))), 0, 1.0 if count else 0.0
+    stuck = F.sum(F.when(F.col("n_out").isNull(), F.col("score")))
+    scores = pages.withColumn("score", F.lit(1.0 / max(count, 1)))
+    kept, change, turn = scores.agg(stuck).first()[0] or 0.0, 1.0 if count else 0.0, 0
     while change >= tolerance:
-        stuck = scores.where("n_out IS NULL").agg(F.sum("score")).first()[0] or 0.0
         received = (edges.join(scores.select("page", "score"), F.col("from_page") == F.col("page"))
                     .groupBy("to_page").agg(F.sum(F.col("part") * F.col("score")).alias("received")))
-        score = F.lit((1 - damping + damping * stuck) / count) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
-        following = scores.withColumnRenamed("score", "before").join(received, F.col("page") == F.col("to_page"), "left")
+        score = F.lit((1 - damping + damping * kept) / count) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
+        following = scores.select("page", "n_views", "n_out", F.col("score").alias("before")).join(received, F.col("page") == F.col("to_page"), "left")
         scores = materialize(following.select("page", "n_views", "n_out", "before", score.alias("score")), f"{work}/scores{turn}")
-        change, turn = scores.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0], turn + 1
-        scores = scores.drop("before")
+        kept, change = scores.agg(F.coalesce(stuck, F.lit(0.0)), F.sum(F.abs(F.col("score") - F.col("before")))).first()
+        turn += 1
     return scores.select("page", "n_views", "score")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.common import net_price, norm_lower, norm_upper, utc_day, utc_month
 from meridian.plans.inputs import distinct_orders
-from meridian.session import new_work_dir
+from meridian.session import materialize, new_work_dir
 from meridian.sources.tables import SCHEMAS, read_table
 
 CLEAN_ORDERS_SCHEMA = ("order_id BIGINT, buyer_id BIGINT, order_status STRING, priority STRING, "
@@ -55,8 +55,14 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
 # ---------------------------------------------------------------- load_orders
 
 
-def clean_orders(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) orders: copies dropped, codes normalized; rejected rows carry
+def write_partitioned(df: DataFrame, path: str, col: str) -> None:
+    """Write ``df`` in a folder for each value of ``col``. Rows are dealt by it first, a large value to
+    several tasks, so that a folder gets few files, not one from each task."""
+    df.hint("rebalance", col).write.mode("overwrite").partitionBy(col).parquet(path)
+
+
+def clean_orders(spark: SparkSession, tables: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) orders, judged once and kept in ``work``: copies dropped, codes normalized; rejected rows carry
     the first failing reason among null_buyer, unknown_buyer, bad_status."""
     o = distinct_orders(spark, tables).withColumns({
         "order_status": norm_upper("order_status"), "priority": norm_lower("priority")})
@@ -64,7 +70,7 @@ def clean_orders(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame
     j = o.join(buyers, "buyer_id", "left")
     reason = (F.when(F.col("buyer_id").isNull(), "null_buyer").when(F.col("_known").isNull(), "unknown_buyer")
               .when(~F.coalesce(F.col("order_status").isin(ORDER_STATUSES), F.lit(False)), "bad_status"))
-    j = j.withColumn("reason", reason)
+    j = materialize(j.withColumn("reason", reason), f"{work}/{uuid.uuid4().hex}")
     accepted = j.where(F.col("reason").isNull()).withColumn("order_month", utc_month("order_ts"))
     rejected = j.where(F.col("reason").isNotNull()).select(*SCHEMAS_COLS["shop_orders"], "reason")
     return accepted.select(*_cols(CLEAN_ORDERS_SCHEMA)), rejected
@@ -77,8 +83,8 @@ def load_orders(spark: SparkSession, tables: str, out_dir: str | None = None) ->
     """Write the clean orders table (partitioned by order_month) and its quarantine under
     ``out_dir``; return the clean table as read back. Rerunning rewrites the same table."""
     out = out_dir or new_work_dir(spark, "load_orders")
-    accepted, rejected = clean_orders(spark, tables)
-    accepted.write.mode("overwrite").partitionBy("order_month").parquet(f"{out}/orders")
+    accepted, rejected = clean_orders(spark, tables, f"{out}/judged_orders")
+    write_partitioned(accepted, f"{out}/orders", "order_month")
     rejected.write.mode("overwrite").parquet(f"{out}/orders_quarantine")
     return spark.read.schema(CLEAN_ORDERS_SCHEMA).parquet(f"{out}/orders").select(*_cols(CLEAN_ORDERS_SCHEMA))
 
@@ -94,15 +100,15 @@ WHERE upper(trim(o.order_status)) IN ('F', 'O', 'P')
 # ---------------------------------------------------------------- load_order_lines
 
 
-def clean_lines(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) lines; reasons in order: unknown_order, unknown_product, bad_quantity."""
+def clean_lines(spark: SparkSession, tables: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) lines, judged once and kept in ``work``; reasons in order: unknown_order, unknown_product, bad_quantity."""
     lines = read_table(spark, tables, "order_lines").repartition("order_id").dropDuplicates(["order_id", "line_no"])
     orders = distinct_orders(spark, tables).select("order_id", "order_ts")
     products = read_table(spark, tables, "products").select("product_id").withColumn("_p", F.lit(True))
     j = lines.join(orders, "order_id", "left").join(products, "product_id", "left")
     reason = (F.when(F.col("order_ts").isNull(), "unknown_order").when(F.col("_p").isNull(), "unknown_product")
               .when(F.col("quantity") <= 0, "bad_quantity"))
-    j = j.withColumn("reason", reason)
+    j = materialize(j.withColumn("reason", reason), f"{work}/{uuid.uuid4().hex}")
     accepted = j.where(F.col("reason").isNull()).withColumns({
         "discount": F.coalesce(F.col("discount"), F.lit(0).cast("decimal(4,2)")),
         "ship_before_order": F.col("ship_ts") < F.col("order_ts"),
@@ -116,8 +122,8 @@ def load_order_lines(spark: SparkSession, tables: str, out_dir: str | None = Non
     """Write the clean lines table (partitioned by ship month) and its quarantine under
     ``out_dir``; return the clean lines as read back."""
     out = out_dir or new_work_dir(spark, "load_order_lines")
-    accepted, rejected = clean_lines(spark, tables)
-    accepted.write.mode("overwrite").partitionBy("ship_month").parquet(f"{out}/lines")
+    accepted, rejected = clean_lines(spark, tables, f"{out}/judged_lines")
+    write_partitioned(accepted, f"{out}/lines", "ship_month")
     rejected.write.mode("overwrite").parquet(f"{out}/lines_quarantine")
     cols = [c for c in _cols(CLEAN_LINES_SCHEMA) if c != "ship_month"]
     return spark.read.schema(CLEAN_LINES_SCHEMA).parquet(f"{out}/lines").select(*cols)
@@ -147,7 +153,7 @@ def export_orders_formats(spark: SparkSession, tables: str, out_dir: str | None
     rows = []
     for fmt in ["parquet", "csv", "json"]:
         path = f"{out}/{fmt}"
-        w = source.write.mode("overwrite").partitionBy("order_month").options(**EXPORT_OPTIONS)
+        w = source.hint("rebalance", "order_month").write.mode("overwrite").partitionBy("order_month").options(**EXPORT_OPTIONS)
         r = spark.read.schema(CLEAN_ORDERS_SCHEMA).options(**EXPORT_OPTIONS)
         if fmt == "csv":
             w.option("header", True).csv(path)
@@ -219,7 +225,7 @@ def build_store(spark: SparkSession, tables: str, store: str) -> None:
         else:
             col, ts = part
             fn = utc_month if col == "order_month" else utc_day
-            df.withColumn(col, fn(ts)).write.mode("overwrite").partitionBy(col).parquet(f"{store}/{name}")
+            write_partitioned(df.withColumn(col, fn(ts)), f"{store}/{name}", col)
 
 
 def erase_buyers(spark: SparkSession, store: str, buyer_ids: list[int], staging: str, run: int) -> list[tuple]:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
 from meridian.functions.common import exact_double_sum, norm_lower, utc_day
 from meridian.plans.events import _EV
-from meridian.plans.maintenance import replace_partitions
+from meridian.plans.maintenance import replace_partitions, write_partitioned
 from meridian.session import new_work_dir
 from meridian.sources.tables import SCHEMAS, read_table
 
@@ -62,7 +64,7 @@ def daily_totals(events: DataFrame) -> DataFrame:
 def write_event_store(spark: SparkSession, tables: str, store: str) -> None:
     """Events, each once, in a partition for each day, and empty tables of totals and of archived spans."""
     events = read_table(spark, tables, "app_events").dropDuplicates(["event_id"]).withColumn("event_date", utc_day("event_ts"))
-    events.write.partitionBy("event_date").parquet(f"{store}/events")
+    write_partitioned(events, f"{store}/events", "event_date")
     spark.createDataFrame([], TOTALS_SCHEMA).write.partitionBy("day").parquet(f"{store}/totals")
     spark.createDataFrame([], "cutoff DATE").write.parquet(f"{store}/archived")
 
@@ -89,8 +91,10 @@ def archive_events(spark: SparkSession, store: str, days: int = 30) -> None:
         due = old if done is None else old.where(F.col("event_date") >= F.lit(done))
         replace_partitions(spark, daily_totals(due), f"{store}/totals", ["day"], None)
         spark.createDataFrame([(cutoff,)], "cutoff DATE").coalesce(1).write.mode("append").parquet(f"{store}/archived")
-    for row in old.select("event_date").distinct().collect():  # a row for each day since the last run
-        old.drop("event_date").limit(0).write.mode("overwrite").parquet(f"{store}/events/event_date={row['event_date']}")
+    nothing = spark.createDataFrame([], SCHEMAS["app_events"])
+    days_left = [row["event_date"] for row in old.select("event_date").distinct().collect()]  # the days since the last run
+    with ThreadPoolExecutor(8) as several:
+        list(several.map(lambda day: nothing.write.mode("overwrite").parquet(f"{store}/events/event_date={day}"), days_left))
 
 
 def read_daily_report(spark: SparkSession, store: str) -> DataFrame:

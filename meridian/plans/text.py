@@ -9,7 +9,7 @@ aggregation absorbs very common keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions.common import lang_code
@@ -17,6 +17,7 @@ from meridian.functions.text import WORD_PATTERN, lines, ngrams, strip_ws, words
 from meridian.operators.graph import connected_components
 from meridian.operators.ordered import top_k
 from meridian.operators.similarity import exact_jaccard, lsh_candidates
+from meridian.session import materialize, new_work_dir
 from meridian.sources.tables import read_table, spread
 
 _W = WORD_PATTERN
@@ -54,9 +55,9 @@ FROM d GROUP BY body
 # ---------------------------------------------------------------- near duplicates
 
 
-def _shingle_groups(spark: SparkSession, tables: str, n: int = 5) -> DataFrame:
+def _shingle_groups(docs: DataFrame, n: int = 5) -> DataFrame:
     """doc_id, shingles (sorted distinct word n-grams), set_key for documents with ≥ n words."""
-    d = _docs(spark, tables).select("doc_id", words("body").alias("w")).where(F.size("w") >= n)
+    d = docs.select("doc_id", words("body").alias("w")).where(F.size("w") >= n)
     d = d.select("doc_id", F.array_sort(ngrams(F.col("w"), n)).alias("shingles"))
     return d.withColumn("set_key", F.sha2(F.array_join("shingles", "\u0001"), 256))
 
@@ -67,11 +68,17 @@ def _near_duplicate_edges(spark: SparkSession, tables: str, threshold: float, ba
 
     Documents with identical shingle sets collapse to one representative before LSH,
     so a large group of copies is hashed and compared once."""
-    # One window over set_key yields both the copy map and the representatives, so the
-    # documents are tokenized once and both branches reuse the same shuffle.
-    groups = _shingle_groups(spark, tables).withColumn("rep_id", F.min("doc_id").over(Window.partitionBy("set_key")))
-    members = groups.select("doc_id", "rep_id")
-    reps = groups.where(F.col("doc_id") == F.col("rep_id")).select("rep_id", "shingles")
+    # Of all documents only two short columns are shuffled, so a third of them may be copies of one
+    # text. Shingles are built again for the representatives alone.
+    docs = _docs(spark, tables)
+    work = new_work_dir(spark, "near_duplicates")
+    keys = materialize(_shingle_groups(docs).select("doc_id", "set_key"), f"{work}/keys")
+    first = keys.groupBy("set_key").agg(F.min("doc_id").alias("rep_id"))
+    members = keys.join(first, "set_key").select("doc_id", "rep_id")
+    chosen = docs.join(first.select(F.col("rep_id").alias("doc_id")), "doc_id", "left_semi")
+    # Tokenizing takes far longer than reading, so these few bytes are not for one task.
+    chosen = chosen.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+    reps = materialize(_shingle_groups(chosen), f"{work}/reps").select(F.col("doc_id").alias("rep_id"), "shingles")
     cand = lsh_candidates(reps, "rep_id", "shingles", bands=bands, rows=rows)
     pairs = exact_jaccard(cand, reps, "rep_id", "shingles").where(F.col("jaccard") >= threshold)
     return members, pairs

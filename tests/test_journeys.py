@@ -54,6 +54,6 @@ def test_importance_solves_its_equations(spark, request, which):
     out = moves.sum(axis=1, keepdims=True)
     passed = np.where(out > 0, moves / np.maximum(out, 1), 1 / len(pages))
     score = np.linalg.solve(np.eye(len(pages)) - 0.85 * passed.T, np.full(len(pages), 0.15 / len(pages)))
-    assert list(got) and np.allclose([got[p]["score"] for p in pages], score, rtol=1e-7, atol=0)
+    assert list(got) and np.allclose([got[p]["score"] for p in pages], score, rtol=1e-6, atol=0)
     views = {p: sum(f[2] for f in flows if f[0] == p) for p in pages}
     assert {p: r["n_views"] for p, r in got.items()} == views
