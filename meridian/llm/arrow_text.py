@@ -7,7 +7,7 @@ needs several times a text's size in memory therefore goes over slices of a few
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,17 @@ def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return _joined(a_low * b_high + a_high * b_low, ((a_high * b_high) << np.uint64(1)) + a_low * b_low)
 
 
+def _in_blocks(work: Callable[..., np.ndarray], *columns: np.ndarray) -> np.ndarray:
+    """``work`` on a few thousand numbers at a time, whose intermediate results stay in the processor's cache."""
+    size = 1 << 14
+    return np.concatenate([np.zeros(0, np.uint64), *(work(*(c[i:i + size] for c in columns)) for i in range(0, len(columns[0]), size))])
+
+
+def _span_values(begin: np.ndarray, end: np.ndarray, inverse: np.ndarray) -> np.ndarray:
+    """The value of each span from the running sums at its edges, as if it stood first."""
+    return _times(_reduced(end + _PRIME - begin), inverse)
+
+
 @functools.cache
 def _powers(base: int) -> np.ndarray:
     out = np.array([1], np.uint64)
@@ -55,14 +66,17 @@ class Hashes:
 
     def __init__(self, data: np.ndarray):
         self._inverse = _powers(pow(_BASE, -1, int(_PRIME)))
-        value, power = data.astype(np.uint64) + np.uint64(1), _powers(_BASE)[:len(data)]
-        self._sums = np.append(np.uint64(0), _joined(np.cumsum(value * (power >> np.uint64(31))), np.cumsum(value * (power & _LOW31))))
+        power = _powers(_BASE)[:len(data)]
+        high = np.cumsum(_in_blocks(lambda d, p: (d.astype(np.uint64) + np.uint64(1)) * (p >> np.uint64(31)), data, power))
+        low = np.cumsum(_in_blocks(lambda d, p: (d.astype(np.uint64) + np.uint64(1)) * (p & _LOW31), data, power))
+        self._sums = np.append(np.uint64(0), _in_blocks(_joined, high, low))
 
     def every(self, width: int) -> np.ndarray:
-        return mix(_times(_reduced(self._sums[width:] + _PRIME - self._sums[:-width]), self._inverse[:len(self._sums) - width]))
+        count = max(len(self._sums) - width, 0)
+        return _in_blocks(lambda *span: mix(_span_values(*span)), self._sums[:count], self._sums[width:], self._inverse[:count])
 
     def at(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix(_times(_reduced(self._sums[end] + _PRIME - self._sums[begin]), self._inverse[begin]) + (end - begin).astype(np.uint64))
+        return _in_blocks(lambda b, e: mix(_span_values(self._sums[b], self._sums[e], self._inverse[b]) + (e - b).astype(np.uint64)), begin, end)
 
 
 def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
