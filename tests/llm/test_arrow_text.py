@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from meridian.llm.arrow_text import PART_BYTES, Hashes, span_hashes
+from meridian.llm.dart_dedup import drop_near_duplicates
 
 PRIME = (1 << 61) - 1
 
@@ -32,3 +33,12 @@ def test_doubled_patterns_differ():
     for size in (1024, 2048, 4096):
         one, other = span_hashes(np.append(both[:size], both[4096:4096 + size]), np.array([0, size]), np.array([size, 2 * size]))
         assert one != other
+
+
+def test_doubled_patterns_are_no_copies(spark):
+    """The same two texts, made to collide, keep their own groups and documents."""
+    pattern = "a"
+    while len(pattern) < 2048:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, pattern), (2, pattern.translate(str.maketrans("ab", "ba"))), (3, pattern)], "doc_id long, text string")
+    assert {r["doc_id"] for r in drop_near_duplicates(docs).collect()} == {1, 2}
