@@ -197,6 +197,21 @@ def next_row(df: DataFrame, by: Sequence[str], order: Sequence[str], payload: Se
     return joined.select(*df.columns, F.coalesce("_following", "_later").alias(name))
 
 
+def earlier_max(df: DataFrame, order: Sequence[str], value: str, *, bucket_seconds: int = 60, name: str = "earlier_max") -> DataFrame:
+    """Every row of ``df`` with the largest ``value`` of all rows before it in ``order``, as ``name`` (null
+    where there is none).
+
+    ``order`` starts with a TIMESTAMP column, nulls first. Rows are compared inside buckets of it; the rows of
+    a bucket share the maximum of all earlier buckets, for which one row a bucket is enough.
+    """
+    order = list(order)
+    d = df.withColumn("_bk", F.coalesce(time_bucket(order[0], bucket_seconds), F.lit(-(1 << 62))))
+    inside = F.max(value).over(Window.partitionBy("_bk").orderBy(*order).rowsBetween(_UNBOUNDED, -1))
+    tops = d.groupBy("_bk").agg(F.max(value).alias("_top"))
+    before = tops.select("_bk", F.max("_top").over(Window.orderBy("_bk").rowsBetween(_UNBOUNDED, -1)).alias("_before"))
+    return d.withColumn("_inside", inside).join(before, "_bk").select(*df.columns, F.greatest("_inside", "_before").alias(name))
+
+
 def number_all(df: DataFrame, order: Sequence[Column], path: str, number: str = "place") -> DataFrame:
     """Every row of ``df`` with its ``number`` from 1 in ``order`` (a total order) over the whole table, which
     is written to the new folder ``path``. Rows are sorted by ranges, one for each task; only the ranges'

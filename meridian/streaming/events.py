@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
 from meridian.functions.common import exact_double_sum, micros, norm_lower, utc_day
+from meridian.operators.ordered import earlier_max
 from meridian.plans.maintenance import add_version, current_version, replace_partitions
 from meridian.session import ensure_utc
 from meridian.sources.tables import SCHEMAS
@@ -76,17 +77,56 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(path).select(*INGEST_COLUMNS)
 
 
+ON_TIME_SCHEMA = "event_id BIGINT, event_ts TIMESTAMP, event_type STRING, batch BIGINT"
+LATEST_SCHEMA = "batch BIGINT, latest BIGINT"
+
+
+def keep_on_time(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                 files_per_batch: int = 1, delay: str = "1 hour") -> None:
+    """Append to the table ``out_dir``/events each event, once, that is at most ``delay`` behind the latest
+    event that arrived before it (by ingest_ts, then event_id).
+
+    A watermark only moves between batches, so it lets pass what is late within its own batch. Here each
+    row is compared with all rows before it, and what is kept doesn't depend on how the feed is cut
+    into batches. ``out_dir``/latest has the latest event time of each batch in microseconds. A copy of an
+    event has its event_ts, so only stored events that could still be on time are looked up. A batch
+    that is repeated after a restart adds only what is missing."""
+    events, latest = f"{out_dir}/events", f"{out_dir}/latest"
+    ensure_table(spark, events, ON_TIME_SCHEMA, "batch")
+    spark.createDataFrame([], LATEST_SCHEMA).write.mode("append").parquet(latest)
+    margin = F.expr(f"INTERVAL {delay}")
+
+    def keep(batch: DataFrame, number: int) -> None:
+        rows = batch.select("event_id", "event_ts", "ingest_ts", norm_lower("event_type").alias("event_type")).where("event_ts IS NOT NULL").persist()
+        before = spark.read.schema(LATEST_SCHEMA).parquet(latest).where(F.col("batch") < number).agg(F.max("latest")).first()[0]
+        known = F.timestamp_micros(F.lit(before).cast("long"))
+        seen = earlier_max(rows, ["ingest_ts", "event_id"], "event_ts", name="seen")
+        on_time = seen.where(F.coalesce(F.col("event_ts") >= F.greatest("seen", known) - margin, F.lit(True)))
+        stored = spark.read.schema(ON_TIME_SCHEMA).parquet(events)
+        if before is not None:
+            stored = stored.where(F.col("event_ts") >= known - margin)
+        new = on_time.dropDuplicates(["event_id"]).join(stored.select("event_id"), "event_id", "left_anti")
+        new.select("event_id", "event_ts", "event_type", F.lit(number).cast("long").alias("batch")).write.mode("append").partitionBy("batch").parquet(events)
+        rows.agg(F.lit(number).cast("long").alias("batch"), F.max(F.unix_micros("event_ts")).alias("latest")).write.mode("append").parquet(latest)
+        rows.unpersist()
+
+    _run(event_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(keep)
+         .option("checkpointLocation", checkpoint_dir))
+
+
 def window_counts_watermark(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                             files_per_batch: int = 1, window: str = "10 minutes", delay: str = "1 hour") -> None:
-    """Distinct events per tumbling ``window`` of event time and type, emitted in append
-    mode once the watermark (max event time seen minus ``delay``) passes the window end;
-    events behind the watermark are dropped. Output goes to ``out_dir``."""
-    ev = event_stream(spark, source_dir, files_per_batch).withWatermark("event_ts", delay)
-    ev = ev.dropDuplicatesWithinWatermark(["event_id"]).withColumn("event_type", norm_lower("event_type"))
+    """Distinct events per tumbling ``window`` of event time and type, appended to ``out_dir``/counts once the
+    watermark (latest event time minus ``delay``) passes the window's end.
+
+    Exactly the events that are on time count (see ``keep_on_time``). They are read from their own table in
+    one go, as its files aren't in order of arrival; the state holds only the open windows' counts."""
+    keep_on_time(spark, source_dir, f"{out_dir}/on_time", f"{checkpoint_dir}/on_time", files_per_batch, delay)
+    ev = spark.readStream.schema(ON_TIME_SCHEMA).parquet(f"{out_dir}/on_time/events").withWatermark("event_ts", delay)
     counts = ev.groupBy(F.window("event_ts", window), "event_type").agg(F.count(F.lit(1)).alias("n_events"))
     out = counts.select(F.col("window.start").alias("window_start"), "event_type", "n_events")
-    _run(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-         .option("path", out_dir))
+    _run(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint_dir}/counts")
+         .option("path", f"{out_dir}/counts"))
 
 
 def user_sessions_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

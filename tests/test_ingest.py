@@ -4,7 +4,7 @@ import datetime as dt
 
 from meridian.plans.maintenance import compact_table
 from meridian.sources.tables import SCHEMAS
-from meridian.streaming.events import INGESTED_SCHEMA, ingest_events, read_ingested
+from meridian.streaming.events import INGESTED_SCHEMA, ingest_events, read_ingested, window_counts_watermark
 from tests.conftest import rows_of
 
 NOON = dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc)
@@ -33,3 +33,23 @@ def test_late_events_and_readers_survive_compaction(spark, tmp_path):
     assert rows_of(read_ingested(spark, out)) == rows == rows_of(before)
     arrive(_event(6, 7), _event(5, 6))
     assert ids() == [1, 2, 4, 5, 6]
+
+
+def test_late_events_never_count_however_the_feed_is_cut(spark, tmp_path):
+    """3 and 6 are late within their own batch, 8 is late after a restart, 2 and 7 come twice."""
+    events = [_event(1, 0), _event(2, 3), _event(3, 3.01, behind=2.5), _event(4, 3.02, behind=0.9), _event(2, 3),
+              _event(5, 9), _event(6, 9.001, behind=1.01), _event(7, 9.002, behind=1), _event(7, 9.002, behind=1),
+              _event(8, 9.5, behind=7), _event(9, 9.6, behind=0.2), _event(10, 20)]
+    late = {3, 6, 8}
+    expected = {}
+    for event in {e[0]: e for e in events}.values():
+        if event[0] not in late | {10}:  # the last window stays open
+            start = event[1].replace(minute=event[1].minute // 10 * 10, second=0, microsecond=0, tzinfo=None)
+            expected[start] = expected.get(start, 0) + 1
+    for cuts in ([0, 12], [0, 5, 9, 12], [0, 2, 3, 7, 8, 11, 12]):
+        place = f"{tmp_path}/{len(cuts)}"
+        for begin, end in zip(cuts, cuts[1:]):
+            spark.createDataFrame(events[begin:end], SCHEMAS["app_events"]).coalesce(1).write.mode("append").parquet(f"{place}/feed")
+            window_counts_watermark(spark, f"{place}/feed", f"{place}/out", f"{place}/progress")
+        counts = spark.read.schema("window_start TIMESTAMP, event_type STRING, n_events BIGINT").parquet(f"{place}/out/counts")
+        assert {r[0]: r[2] for r in rows_of(counts)} == expected, cuts
