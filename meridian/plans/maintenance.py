@@ -284,14 +284,17 @@ QUALITY_TABLES = ["buyers", "products", "shop_orders", "order_lines", "app_event
 
 def table_quality_report(spark: SparkSession, tables: str, names: list[str] | None = None) -> DataFrame:
     """Per table and column: stored rows, nulls, distinct non-null values, and for the
-    first column the rows that repeat a value. One aggregation pass per table."""
+    first column the rows that repeat a value. One aggregation pass per table, in which long texts are told
+    apart by their SHA-256, so that they don't travel themselves."""
     parts = []
     for name in names or QUALITY_TABLES:
         df = read_table(spark, tables, name)
         cols = df.columns
         aggs = [F.count(F.lit(1)).alias("_n")]
         for i, c in enumerate(cols):
-            aggs += [F.count(c).alias(f"_c{i}"), F.count_distinct(c).alias(f"_d{i}")]
+            long_text = df.schema[c].dataType.simpleString() == "string"
+            value = F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(F.col(c)) if long_text else F.col(c)
+            aggs += [F.count(c).alias(f"_c{i}"), F.count_distinct(value).alias(f"_d{i}")]
         a = df.agg(*aggs)
         stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("nn"),
                                              F.col(f"_d{i}").alias("nd"), F.lit(i).alias("pos"))
@@ -328,6 +331,16 @@ def partition_stats(df: DataFrame, col: str = "event_date") -> DataFrame:
                                F.sum(F.col("event_id").cast("decimal(38,0)")).cast("decimal(38,0)").alias("checksum"))
 
 
+def compare_partitions(before: DataFrame, after: DataFrame, col: str = "event_date") -> DataFrame:
+    """Rows and checksum of each partition in ``after``, and whether they equal those in ``before`` (both as
+    ``partition_stats`` gives them). A partition that is only in ``before`` has no rows."""
+    b, a = before.alias("b"), after.alias("a")
+    same = F.col("a.n_rows").eqNullSafe(F.col("b.n_rows")) & F.col("a.checksum").eqNullSafe(F.col("b.checksum"))
+    both = b.join(a, F.col(f"a.{col}").eqNullSafe(F.col(f"b.{col}")), "full_outer")
+    return both.select(F.coalesce(f"a.{col}", f"b.{col}").alias(col), F.coalesce("a.n_rows", F.lit(0)).alias("n_rows"),
+                       F.col("a.checksum").alias("checksum"), same.alias("equal"))
+
+
 VERSIONS_SCHEMA = "version INT, folder STRING"
 
 

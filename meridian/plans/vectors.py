@@ -108,18 +108,21 @@ SELECT query_id, rank::INTEGER AS rank, doc_id, cosine FROM r WHERE rank <= 10
 
 
 def approx_vector_topk(spark: SparkSession, tables: str, k: int = 10, n_lists: int | None = None,
-                       n_probe: int | None = None, seed: int = 7) -> DataFrame:
+                       n_probe: int | None = None, seed: int = 7, per_list: int = 256) -> DataFrame:
     """Approximate top ``k`` documents per query with an inverted-file index.
 
     Documents are clustered into ``n_lists`` lists by k-means; each query is compared
     (exactly) only with documents of its ``n_probe`` nearest lists, an equi-join on
     list id instead of a scan of all documents. By default the lists searched grow with the
-    square root of their number, so that recall holds as the lists get more and smaller."""
+    square root of their number, so that recall holds as the lists get more and smaller. The lists'
+    centres are learned from about ``per_list`` documents a list; every document is then put in a list."""
     v = usable_vectors(spark, tables)
     docs = v.where(F.col("kind") == "doc").select("vec_id", "u", array_to_vector("u").alias("features"))
-    lists = n_lists or max(2, int(round(docs.count() ** 0.5 / 2)))
+    n_docs = docs.count()
+    lists = n_lists or max(2, int(round(n_docs ** 0.5 / 2)))
     n_probe = n_probe or max(4, math.ceil(2 * lists ** 0.5))
-    model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features").fit(docs)
+    learned = docs.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(min(1, lists * per_list / max(n_docs, 1)) * (1 << 30)))
+    model = KMeans(k=lists, seed=seed, maxIter=20, featuresCol="features").fit(learned)
     assigned = model.transform(docs).select(F.col("vec_id").alias("doc_id"), F.col("u").alias("du"),
                                             F.col("prediction").alias("list_id"))
     centers = np.array(model.clusterCenters())

@@ -30,14 +30,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
                        "spark.ui.enabled": "false", **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ensure_utc(spark)
+    ensure_settings(spark)
     return spark
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; dates and hours are computed in UTC."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def ensure_settings(spark: SparkSession) -> None:
+    """Pin what results depend on: dates and hours are computed in UTC, and a JSON object that repeats a
+    key is an object, with the key's last value."""
+    for key, value in {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

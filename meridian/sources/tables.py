@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meridian.session import ensure_utc
+from meridian.session import ensure_settings
 
 SCHEMAS: dict[str, str] = {
     "territories": "territory_id INT, territory_name STRING, region_name STRING",
@@ -38,7 +38,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base`` with its declared schema."""
-    ensure_utc(spark)
+    ensure_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 

@@ -15,7 +15,7 @@ from meridian.functions import json_props as J
 from meridian.functions.common import exact_double_sum, micros, norm_lower, utc_day
 from meridian.operators.ordered import earlier_max
 from meridian.plans.maintenance import add_version, current_version, replace_partitions
-from meridian.session import ensure_utc
+from meridian.session import ensure_settings
 from meridian.sources.tables import SCHEMAS
 
 EVENT_TYPES = ["view", "click", "purchase", "signup", "error"]
@@ -25,7 +25,7 @@ INGEST_COLUMNS = ["event_id", "event_ts", "ingest_ts", "user_id", "event_type",
 
 
 def event_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    ensure_utc(spark)
+    ensure_settings(spark)
     return (spark.readStream.schema(SCHEMAS["app_events"]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions.common import exact_sum, utc_day
 from meridian.plans.maintenance import replace_partitions
-from meridian.session import ensure_utc
+from meridian.session import ensure_settings
 from meridian.sources.tables import SCHEMAS
 
 ORDER_COLUMNS = ["order_id", "buyer_id", "order_status", "total_price", "order_ts", "priority"]
@@ -22,7 +22,7 @@ TOTALS_SCHEMA = "day DATE, n_orders BIGINT, value DECIMAL(38,2), last_batch BIGI
 
 
 def order_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    ensure_utc(spark)
+    ensure_settings(spark)
     return (spark.readStream.schema(SCHEMAS["shop_orders"]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
 

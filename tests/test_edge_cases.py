@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from meridian.functions.html import read_page
-from meridian.functions.json_props import is_object, parse
+from meridian.functions.json_props import is_object, parse, string_field
 from meridian.operators.graph import connected_components
 from meridian.plans.classify import toxicity_classifier
 from meridian.plans.maintenance import erase_buyers
 from meridian.plans.pages import _resolve
+from meridian.session import ensure_settings
 
 
 def test_page_cut_within_an_entity():
@@ -51,3 +52,10 @@ def test_erasure_empties_a_partition_with_one_buyer(spark, tmp_path):
 def test_toxicity_with_few_toxic_documents(spark, sf001):
     tables = sf001.replace("sf0.01", "sf0.001")
     assert toxicity_classifier(spark, tables).count() == spark.read.parquet(f"{tables}/web_docs.parquet").count()
+
+
+def test_json_object_with_a_repeated_key_has_its_last_value(spark):
+    ensure_settings(spark)
+    df = spark.createDataFrame([('{"page":"/a","page":"/b"}',), ('{"page":"/a","page":}',)], "props string")
+    v = parse("props")
+    assert [tuple(r) for r in df.select(is_object(v), string_field(v, "$.page")).collect()] == [(True, "/b"), (False, None)]

@@ -58,3 +58,11 @@ def test_merge_snapshot_cases(spark):
     assert rows_of(h3) == rows_of(h2)
     got = {(r[0], r[4] is None) for r in rows_of(h2)}
     assert got == {(1, False), (1, True), (2, True), (3, False)}
+
+
+def test_compare_partitions_tells_changed_added_and_lost_ones(spark):
+    stats = lambda rows: M.partition_stats(spark.createDataFrame(rows, "event_date string, event_id long"))
+    before = stats([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)])
+    after = stats([("a", 2), ("a", 1), ("b", 9), ("d", 4), (None, 5)])
+    got = {r[0]: (r[1], r[3]) for r in M.compare_partitions(before, after).collect()}
+    assert got == {"a": (2, True), "b": (1, False), "c": (0, False), "d": (1, False), None: (1, True)}

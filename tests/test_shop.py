@@ -1,9 +1,12 @@
 """Shop reports against DuckDB SQL stating the same result, on the regular and odd tables."""
 
+import bisect
+import math
+
 import pytest
 
 from meridian.plans import shop
-from tests.conftest import assert_matches_sql
+from tests.conftest import assert_matches_sql, duck, rows_of
 
 CASES = [
     (shop.revenue_by_region, shop.REVENUE_BY_REGION_SQL),
@@ -34,3 +37,22 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert_matches_sql(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_order_value_quantiles_are_near_the_exact_rank(spark, request, which):
+    tables = request.getfixturevalue(which)
+    values: dict[str, list] = {}
+    for region, value in duck(tables).execute("""
+            SELECT region_name, total_price FROM (SELECT DISTINCT order_id, buyer_id, total_price FROM shop_orders)
+            JOIN (SELECT DISTINCT buyer_id, territory_id FROM buyers) USING (buyer_id)
+            JOIN (SELECT DISTINCT territory_id, region_name FROM territories) USING (territory_id) ORDER BY 2""").fetchall():
+        values.setdefault(region, []).append(value)
+    got = rows_of(shop.order_value_quantiles(spark, tables))
+    assert {r[0]: r[1] for r in got} == {region: len(v) for region, v in values.items()}
+    for region, n, *found in got:
+        held = [v for v in values[region] if v is not None]
+        for q, value in zip((0.5, 0.9, 0.99), found):
+            first, last = bisect.bisect_left(held, value) + 1, bisect.bisect_right(held, value)
+            assert first <= last, "a value of the region"
+            assert first - 0.01 * n <= math.ceil(q * len(held)) <= last + 0.01 * n, (region, q)

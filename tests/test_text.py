@@ -56,6 +56,13 @@ def test_redaction_inline_cases(spark):
     assert tuple(r[1:]) == (1, 1, 1)
 
 
+def test_redaction_of_a_longer_token(spark):
+    """The first 32 characters of a token go, what follows stays. The token is made up for the test."""
+    out, ns, *_ = text.redact("body")
+    r = spark.createDataFrame([("tk_" + "a1" * 16 + "b2 end",), ("tk_" + "a1" * 15 + "a",)], "body string").select(out, ns).collect()
+    assert [tuple(x) for x in r] == [("<SECRET>b2 end", 1), ("tk_" + "a1" * 15 + "a", 0)]
+
+
 def test_near_duplicate_clusters_law(spark, sf001):
     clusters = {r[0]: (r[1], r[2]) for r in rows_of(text.near_duplicate_clusters(spark, sf001))}
     pairs = rows_of(text.near_duplicate_pairs(spark, sf001))
