@@ -1,9 +1,12 @@
 """Near-duplicate vectors: Euclidean p-stable hashing, then exact cosines.
 
 A unit vector's projection on a random direction, cut into steps of ``STEP``, is equal for
-two vectors more often the nearer they are (Datar et al. 2004). ``PROJECTIONS`` of them make
-a bucket, and vectors that share a bucket in any of ``TABLES`` tables are compared. At a
-cosine of 0.93 a pair shares one with a chance of 0.95, at 0.96 of 0.997.
+two vectors more often the nearer they are (Datar et al. 2004). Several of them make a
+bucket, and vectors that share a bucket in any of several tables are compared. Both numbers
+grow with the logarithm and a small power of the vectors, so that a vector meets about as
+many strangers among many as among few, and a pair at the threshold is missed with the same
+chance (``MISSED``). With 100,000 vectors and a cosine of 0.93, there are 24 tables of 20
+projections; a pair at 0.96 then shares a bucket with a chance of 0.997.
 
 Comparisons are matrix products within a bucket. They leave a count and one link for each
 vector, never the pairs. A crowded bucket is cut into blocks, and each pair of blocks is a
@@ -13,6 +16,7 @@ piece of work of its own.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -25,34 +29,49 @@ from meridian.llm.arrow_text import mix, whole_groups
 from meridian.operators.graph import connected_components
 from meridian.session import materialize, new_work_dir
 
-TABLES, PROJECTIONS, STEP = 24, 20, 3.0
+STEP = 3.0
+#: Projections of a bucket for up to ``FEW`` vectors, and the chance of missing a pair at the threshold.
+PROJECTIONS, FEW, MISSED = 20, 100_000, 0.045
 #: Vectors of a block.
 BLOCK = 1024
 
 
+def same_step(cosine: float) -> float:
+    """The chance that two unit vectors with this ``cosine`` have equal steps in a projection."""
+    x = STEP / max(math.sqrt(max(2 - 2 * cosine, 0)), 1e-9)
+    return math.erf(x / math.sqrt(2)) - math.sqrt(2 / math.pi) / x * (1 - math.exp(-x * x / 2))
+
+
+def tables_and_projections(n_vectors: int, threshold: float) -> tuple[int, int]:
+    """How many tables, of how many projections each, ``n_vectors`` need."""
+    projections = PROJECTIONS + math.ceil(math.log(max(n_vectors / FEW, 1)) / -math.log(same_step(0)))
+    shared = min(same_step(threshold) ** projections, 1 - 1e-9)
+    return math.ceil(math.log(MISSED) / math.log1p(-shared)), projections
+
+
 @functools.cache
-def _directions(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _directions(size: int, number: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(size)
-    return rng.normal(size=(size, TABLES * PROJECTIONS)), rng.uniform(0, STEP, TABLES * PROJECTIONS)
+    return rng.normal(size=(size, number)), rng.uniform(0, STEP, number)
 
 
-def bucket_keys(unit: np.ndarray) -> np.ndarray:
-    """A row of ``TABLES`` bucket numbers for each row of ``unit``."""
-    directions, shift = _directions(unit.shape[1])
-    steps = np.floor((unit @ directions + shift) / STEP).astype(np.int64).view(np.uint64).reshape(len(unit), TABLES, PROJECTIONS)
-    keys = np.zeros((len(unit), TABLES), np.uint64)
-    for i in range(PROJECTIONS):
+def bucket_keys(unit: np.ndarray, tables: int, projections: int) -> np.ndarray:
+    """A row of ``tables`` bucket numbers for each row of ``unit``."""
+    directions, shift = _directions(unit.shape[1], tables * projections)
+    steps = np.floor((unit @ directions + shift) / STEP).astype(np.int64).view(np.uint64).reshape(len(unit), tables, projections)
+    keys = np.zeros((len(unit), tables), np.uint64)
+    for i in range(projections):
         keys = mix(keys + steps[:, :, i])
     return keys.view(np.int64)
 
 
-def _hash(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _hash(tables: int, projections: int, frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for _, part in frame.groupby(frame["vector"].map(len)):
             vectors = np.stack(part["vector"].to_numpy()).astype(float)
             vectors /= np.abs(vectors).max(axis=1, keepdims=True)
             unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            yield part.drop(columns="vector").assign(unit=list(unit), keys=list(bucket_keys(unit)))
+            yield part.drop(columns="vector").assign(unit=list(unit), keys=list(bucket_keys(unit, tables, projections)))
 
 
 def _linked(threshold: float, table: int, group: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +128,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, id_col:
     equal = usable.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"))
     named = materialize(usable.join(equal, ["label", "vector"]).select("id", "node", "copies"), f"{work}/named")
     nodes = materialize(equal.withColumn("label", F.xxhash64("label")).select("node", "label", "copies", "vector").mapInPandas(
-        _hash, "node long, label long, copies long, unit array<double>, keys array<long>"), f"{work}/nodes")
+        functools.partial(_hash, *tables_and_projections(named.count(), threshold)), "node long, label long, copies long, unit array<double>, keys array<long>"), f"{work}/nodes")
 
     # One row for each bucket a vector shares with others, and for each block of it.
     in_table = nodes.select("node", F.posexplode("keys").alias("table", "key"), "label", F.size("unit").alias("size"))

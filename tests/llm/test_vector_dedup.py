@@ -19,6 +19,29 @@ def by_hand(rows: dict, threshold: float) -> dict:
     return {i: (len(near.get(i, ())), root[i], root[i] == i) for i in rows}
 
 
+def test_more_vectors_meet_no_more_strangers_and_lose_no_more_links():
+    few = vector_dedup.tables_and_projections(1000, 0.93)
+    assert few == vector_dedup.tables_and_projections(100_000, 0.93) == (24, 20)
+    strangers = {}
+    for n in (10**5, 10**6, 10**8):
+        tables, projections = vector_dedup.tables_and_projections(n, 0.93)
+        strangers[n] = n * tables * vector_dedup.same_step(0) ** projections
+        assert (1 - vector_dedup.same_step(0.93) ** projections) ** tables <= 0.045
+    assert strangers[10**8] < 10 * strangers[10**5]  # for a thousand times the vectors
+    assert vector_dedup.tables_and_projections(10, 1.0)[0] == 1
+
+
+def test_chance_of_equal_steps_is_as_measured():
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=(4000, 32))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b = rng.normal(size=a.shape)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.93 * a + np.sqrt(1 - 0.93**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    same = vector_dedup.bucket_keys(a, 40, 1) == vector_dedup.bucket_keys(b, 40, 1)
+    assert same.mean() == pytest.approx(vector_dedup.same_step(0.93), abs=0.02)
+
+
 @pytest.mark.parametrize("block", [1024, 7])
 def test_matches_full_comparison(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
