@@ -68,28 +68,30 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: dict[str, DataFrame] | None = None,
-                  seed: int = 0, share: float = 1.0) -> DataFrame:
+                  seed: int = 0, share: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
     """``docs`` with _topic, _tokens, _weight (by which a token counts in the target mix, 1 on average),
-    _chance, _drawn and _copies (how often the sample holds the document, 0 if it isn't drawn).
-
-    The copies hold ``share`` times the tokens of ``docs`` and have the target shares, both as expected.
-    A document's copies are its weight times ``share``, rounded up or down by chance; _chance is that of
-    at least one. A draw depends on id and ``seed`` alone (on the text, without id). Null sources and
-    languages are values like others. Texts without tokens are drawn like the rest of their cell, or
-    never, if the cell has none."""
+    _chance, _drawn and _copies (how often the sample holds the document, 0 if it isn't drawn). Columns of
+    ``docs`` with these names are replaced.
+
+    The copies hold ``share`` times the tokens of ``docs`` and have the target shares, both as expected;
+    the weights' shares miss them by at most ``tolerance``. A document's copies are its weight times ``share``,
+    rounded up or down by chance; _chance is that of at least one. A draw depends on id and ``seed`` alone (on
+    the text, without id). Null sources and languages are values like others. Texts without tokens are drawn
+    like the rest of their cell, or never, if the cell has none."""
     work = new_work_dir(docs.sparkSession, "mixing")
-    keyed = docs.select("*", F.coalesce("source", F.lit("")).alias("_source"), F.coalesce("lang", F.lit("")).alias("_lang"),
-                        topic(F.col(text_col)).alias("_topic"), n_tokens(F.col(text_col)).alias("_tokens"))
-    cells = materialize(keyed.groupBy(F.col("_source").alias("source"), F.col("_lang").alias("lang"), F.col("_topic").alias("topic"))
-                        .agg(F.sum("_tokens").alias("tokens")), f"{work}/cells")
-    scaled = rake(cells, {m: even_targets(cells, m) for m in MARGINS} | (targets or {}))
+    draw = F.pmod(F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(1 << 52)) / float(1 << 52)
+    # The documents' own columns go by number meanwhile, so that none is taken for one of these.
+    keyed = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)], F.coalesce("source", F.lit("")).alias("source"),
+                        F.coalesce("lang", F.lit("")).alias("lang"), topic(F.col(text_col)).alias("topic"),
+                        n_tokens(F.col(text_col)).alias("tokens"), draw.alias("draw"))
+    cells = materialize(keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), f"{work}/cells")
+    scaled = rake(cells, {m: even_targets(cells, m) for m in MARGINS} | (targets or {}), tolerance)
     total = float(scaled.agg(F.sum("tokens")).first()[0] or 0)
     weight = F.when(F.col("tokens") > 0, F.col("scaled") / F.col("tokens") * total).otherwise(0.0)
-    weights = materialize(scaled.select(F.col("source").alias("_source"), F.col("lang").alias("_lang"), F.col("topic").alias("_topic"),
-                                        weight.alias("_weight")), f"{work}/weights")
+    weights = materialize(scaled.select(*MARGINS, weight.alias("weight")), f"{work}/weights")
     small = weights.count() <= SENT_CELLS
-    draw = F.pmod(F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(1 << 52)) / float(1 << 52)
-    times = F.col("_weight") * float(share)
-    return (keyed.join(F.broadcast(weights) if small else weights, ["_source", "_lang", "_topic"])
-            .select(*docs.columns, "_topic", "_tokens", "_weight", F.least(times, F.lit(1.0)).alias("_chance"),
-                    (draw < times).alias("_drawn"), F.greatest(F.ceil(times - draw), F.lit(0)).cast("long").alias("_copies")))
+    times = F.col("weight") * float(share)
+    added = {"_topic": F.col("topic"), "_tokens": F.col("tokens"), "_weight": F.col("weight"), "_chance": F.least(times, F.lit(1.0)),
+             "_drawn": F.col("draw") < times, "_copies": F.greatest(F.ceil(times - F.col("draw")), F.lit(0)).cast("long")}
+    own = [F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns) if c.lower() not in added]
+    return keyed.join(F.broadcast(weights) if small else weights, list(MARGINS)).select(*own, *[c.alias(name) for name, c in added.items()])

@@ -64,3 +64,15 @@ def test_odd_rows(spark):
     assert len(got) == 6
     assert {r["_drawn"] for r in got if r["doc_id"] == 1} <= {True, False}
     assert mix_documents(df.limit(0)).count() == 0
+
+
+def test_columns_with_clashing_names(spark):
+    names = ["_weight", "_source", "_Topic", "topic", "tokens", "draw", "weight", "c0", "_copies"]
+    rows = [(i, "one two three", "ab"[i % 2], "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    plain = {r["doc_id"]: r for r in mix_documents(docs).collect()}
+    mixed = mix_documents(docs.select("*", *[F.lit("own").alias(n) for n in names]))
+    assert mixed.columns == [*docs.columns, "_source", "topic", "tokens", "draw", "weight", "c0", "_topic", "_tokens", "_weight", "_chance", "_drawn", "_copies"]
+    for r in mixed.collect():
+        assert {r[n] for n in names[1:2] + names[3:8]} == {"own"}
+        assert all(r[n] == plain[r["doc_id"]][n] for n in ("_topic", "_tokens", "_weight", "_copies"))
