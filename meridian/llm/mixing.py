@@ -11,7 +11,7 @@ Everything runs as DataFrame expressions. The cells are aggregated from all docu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meridian.session import materialize, new_work_dir
@@ -25,8 +25,9 @@ TOPICS = {
 MARGINS = ("source", "lang", "topic")
 #: Target shares are the present ones to this power, made to add up to 1: large parts shrink, small ones grow.
 EVENNESS = 0.8
-#: The largest share by which a margin may miss its target, and the cells that are sent to every task.
-TOLERANCE, SENT_CELLS = 1e-6, 100_000
+#: The largest share by which a margin may miss its target, the rounds between two written tables, and the
+#: most cells that one task scales and that are sent to every task.
+TOLERANCE, ROUNDS, SENT_CELLS = 1e-6, 4, 100_000
 
 
 def topic(text: Column) -> Column:
@@ -50,25 +51,28 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = TOL
     (margin value, share). Values without a target, and cells without tokens, get 0. Where no scaling
     meets all targets, it ends when a round changes nothing, with the last margin met."""
     work = new_work_dir(cells.sparkSession, "rake")
-    targets = {margin: materialize(target, f"{work}/target_{margin}") for margin, target in targets.items()}
-    now = materialize(cells.withColumn("scaled", F.col("tokens").cast("double")), f"{work}/0")
+    start = cells.withColumn("scaled", F.col("tokens").cast("double"))
+    for margin, target in targets.items():
+        start = start.join(target.select(margin, F.col("share").alias(f"{margin}_share")), margin, "left")
+    now = materialize(start, f"{work}/0")
+    one_task = now.count() <= SENT_CELLS  # so few cells need no shuffle
     turn, before = 0, None
     while True:
-        turn, step = turn + 1, now.withColumn("old", F.col("scaled"))
-        for margin, target in targets.items():
-            total = step.groupBy(margin).agg(F.sum("scaled").alias("sum")).where("sum > 0")
-            factor = total.join(target, margin).select(margin, (F.col("share") / F.col("sum")).alias("factor"))
-            step = step.join(factor, margin, "left").withColumn("scaled", F.col("scaled") * F.coalesce("factor", F.lit(0.0))).drop("factor")
-        step = materialize(step, f"{work}/{turn}")
-        change = step.agg(F.sum(F.abs(F.col("scaled") - F.col("old")))).first()[0] or 0.0
-        now = step.select(*cells.columns, "scaled")
+        turn, step = turn + 1, now.coalesce(1) if one_task else now
+        for _ in range(ROUNDS):
+            step = step.withColumn("old", F.col("scaled"))
+            for margin in targets:
+                total = F.sum("scaled").over(Window.partitionBy(margin))
+                step = step.withColumn("scaled", F.coalesce(F.try_divide(F.col("scaled") * F.col(f"{margin}_share"), total), F.lit(0.0)))
+        now = materialize(step, f"{work}/{turn}")
+        change = now.agg(F.sum(F.abs(F.col("scaled") - F.col("old")))).first()[0] or 0.0
         if change < tolerance or (before is not None and change >= before * (1 - 1e-9)):
-            return now
-        before = change
+            return now.select(*cells.columns, "scaled")
+        before, now = change, now.drop("old")
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: dict[str, DataFrame] | None = None,
-                  seed: int = 0, share: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
+                  seed: int = 0, share: float = 1.0, tolerance: float = 1e-4, topic_of: Column | None = None) -> DataFrame:
     """``docs`` with _topic, _tokens, _weight (by which a token counts in the target mix, 1 on average),
     _chance, _drawn and _copies (how often the sample holds the document, 0 if it isn't drawn). Columns of
     ``docs`` with these names are replaced.
@@ -76,13 +80,14 @@ def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     The copies hold ``share`` times the tokens of ``docs`` and have the target shares, both as expected;
     the weights' shares miss them by at most ``tolerance``. A document's copies are its weight times ``share``,
     rounded up or down by chance; _chance is that of at least one. A draw depends on id and ``seed`` alone (on
-    the text, without id). Null sources and languages are values like others. Texts without tokens are drawn
+    the text, without id). A topic is what ``topic_of`` says (by default, what the words in ``TOPICS`` tell). Null sources,
+    languages and topics are values like others. Texts without tokens are drawn
     like the rest of their cell, or never, if the cell has none."""
     work = new_work_dir(docs.sparkSession, "mixing")
     draw = F.pmod(F.xxhash64(F.lit(seed), id_col, F.when(F.col(id_col).isNull(), F.col(text_col))), F.lit(1 << 52)) / float(1 << 52)
     # The documents' own columns go by number meanwhile, so that none is taken for one of these.
     keyed = docs.select(*[docs[c].alias(f"c{i}") for i, c in enumerate(docs.columns)], F.coalesce("source", F.lit("")).alias("source"),
-                        F.coalesce("lang", F.lit("")).alias("lang"), topic(F.col(text_col)).alias("topic"),
+                        F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce(topic(F.col(text_col)) if topic_of is None else topic_of, F.lit("")).alias("topic"),
                         n_tokens(F.col(text_col)).alias("tokens"), draw.alias("draw"))
     cells = materialize(keyed.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")), f"{work}/cells")
     scaled = rake(cells, {m: even_targets(cells, m) for m in MARGINS} | (targets or {}), tolerance)

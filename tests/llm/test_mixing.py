@@ -57,6 +57,22 @@ def test_a_tiny_cell_costs_other_cells_nothing(spark):
     assert half == pytest.approx(40_000, rel=0.02)
 
 
+def test_targets_that_no_scaling_meets_end(spark):
+    cells = spark.createDataFrame([("a", "x", "1", 5), ("b", "y", "1", 5), ("c", "y", "1", 0)], "source string, lang string, topic string, tokens long")
+    targets = {"source": spark.createDataFrame([("a", 0.3), ("b", 0.7)], "source string, share double"),
+               "lang": spark.createDataFrame([("x", 0.6), ("y", 0.4)], "lang string, share double")}
+    got = {r["source"]: r["scaled"] for r in rake(cells, targets).collect()}
+    assert got == pytest.approx({"a": 0.6, "b": 0.4, "c": 0.0})  # the last margin holds
+
+
+def test_own_topics(spark):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.lit("en").alias("lang"),
+                                   F.lit("one two").alias("text"), F.when(F.col("id") % 4 > 0, "cooking").alias("subject"))
+    got = {r["_topic"]: r["_weight"] for r in mix_documents(docs, topic_of=F.col("subject")).select("_topic", "_weight").distinct().collect()}
+    many, few = 0.75**0.8, 0.25**0.8
+    assert got == pytest.approx({"cooking": many / (many + few) / 0.75, "": few / (many + few) / 0.25}, abs=1e-3)
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (None, None, None, None), (1, "", "a", "en"), (2, "word", None, "en"), (2, "word", None, "en"), (3, "w " * 50_000, "a", None)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
