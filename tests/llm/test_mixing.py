@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.llm import mixing
 from meridian.llm.mixing import MARGINS, mix_documents, rake
 
 
-def test_rake_meets_all_targets(spark):
+@pytest.mark.parametrize("sent_cells", [mixing.SENT_CELLS, 0])
+def test_rake_meets_all_targets(spark, monkeypatch, sent_cells):
+    monkeypatch.setattr(mixing, "SENT_CELLS", sent_cells)  # 0: cells are shuffled, however few
     cells = [(s, g, t, 1 + (i * 37) % 50) for i, (s, g, t) in enumerate((s, g, t) for s in "abc" for g in "xy" for t in "12")]
     df = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
     shares = {"source": {"a": 0.5, "b": 0.3, "c": 0.2}, "lang": {"x": 0.6, "y": 0.4}, "topic": {"1": 0.25, "2": 0.75}}
