@@ -212,6 +212,26 @@ def earlier_max(df: DataFrame, order: Sequence[str], value: str, *, bucket_secon
     return d.withColumn("_inside", inside).join(before, "_bk").select(*df.columns, F.greatest("_inside", "_before").alias(name))
 
 
+def count_before(df: DataFrame, by: Sequence[str], ts: str, asks: Column, counts: Column, span: str, *, name: str = "n_before") -> DataFrame:
+    """The rows of ``df`` for which ``asks`` holds, each with the number of its key's rows for which ``counts``
+    holds in the ``span`` up to its ``ts``, both ends included, as ``name``. Rows of ``df`` are distinct.
+
+    Time is cut into buckets as long as the span, so it covers the start of a row's own bucket and the end of the
+    one before. A running sum in each ``(key, bucket)`` tells both parts, and the work doesn't grow with the
+    pairs of rows.
+    """
+    by, at = list(by), F.unix_micros(ts)
+    length = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {span}"))
+    mark = lambda when, side: F.struct(when.alias("at"), F.lit(side).alias("side"))
+    # At the same time, the start of a span comes before what is counted, and its end after it.
+    marks = F.filter(F.array(F.when(counts, mark(at, 1)), F.when(asks, mark(at - length, 0)), F.when(asks, mark(at, 2))), lambda m: m.isNotNull())
+    d = df.select(*df.columns, F.explode(marks).alias("_m")).select(*df.columns, "_m.*").withColumn("_bk", F.floor(F.col("at") / length))
+    one, bucket = (F.col("side") == 1).cast("long"), Window.partitionBy(*by, "_bk")
+    d = d.withColumn("_upto", F.sum(one).over(bucket.orderBy("at", "side").rowsBetween(_UNBOUNDED, Window.currentRow))).withColumn("_all", F.sum(one).over(bucket))
+    part = F.when(F.col("side") == 2, F.col("_upto")).otherwise(F.col("_all") - F.col("_upto"))
+    return d.where("side != 1").groupBy(*df.columns).agg(F.sum(part).alias(name))
+
+
 def number_all(df: DataFrame, order: Sequence[Column], path: str, number: str = "place") -> DataFrame:
     """Every row of ``df`` with its ``number`` from 1 in ``order`` (a total order) over the whole table, which
     is written to the new folder ``path``. Rows are sorted by ranges, one for each task; only the ranges'

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meridian.functions import json_props as J
 from meridian.functions.common import exact_double_sum, micros, norm_lower, utc_day
-from meridian.operators.ordered import earlier_max
+from meridian.operators.ordered import count_before, earlier_max
 from meridian.plans.maintenance import add_version, current_version, replace_partitions
 from meridian.session import ensure_settings
 from meridian.sources.tables import SCHEMAS
@@ -167,22 +167,45 @@ def abandoned_visits(spark: SparkSession, source_dir: str, out_dir: str, checkpo
          .option("path", out_dir))
 
 
+VIEWS_SCHEMA = "purchase_id BIGINT, user_id BIGINT, purchase_ts TIMESTAMP, n_views BIGINT"
+WAITING_SCHEMA = "event_id BIGINT, event_ts TIMESTAMP, user_id BIGINT, etype STRING, batch BIGINT"
+
+
 def views_before_purchases(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                            files_per_batch: int = 1, span: str = "1 hour", delay: str = "1 hour") -> None:
     """Append to ``out_dir`` each purchase with the number of its user's views in the ``span`` up to it, both
-    ends included, once the watermark rules out further views.
-
-    Purchases are joined with views of two streams over the same files. Both sides wait for each other: a
-    purchase for views that arrive late, a view for each purchase that it may precede. Purchases without a
-    view come out of the outer join when their time is up."""
-    purchases = _user_events(spark, source_dir, files_per_batch, delay).where("etype = 'purchase'").select(
-        F.col("event_id").alias("purchase_id"), "user_id", F.col("event_ts").alias("purchase_ts"))
-    views = _user_events(spark, source_dir, files_per_batch, delay).where("etype = 'view'").select(
-        F.col("event_id").alias("view_id"), F.col("user_id").alias("viewer"), F.col("event_ts").alias("view_ts"))
-    led = F.expr(f"user_id = viewer AND view_ts >= purchase_ts - INTERVAL {span} AND view_ts <= purchase_ts")
-    counts = purchases.join(views, led, "left_outer").groupBy("purchase_id", "user_id", "purchase_ts").agg(F.count("view_id").alias("n_views"))
-    _run(counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-         .option("path", out_dir))
+    ends included, once the latest event is ``delay`` and ``span`` ahead of it.
+
+    Until then a purchase waits for views that arrive late; one that arrives later itself is left out. Each batch keeps the events that later ones still need in
+    ``checkpoint_dir``/waiting, so it reads only those of the batch before it. Views are counted along each
+    user's time, never paired with purchases, as a busy user has many of both. A batch that is repeated after a
+    restart adds only what is missing."""
+    waiting, latest = f"{checkpoint_dir}/waiting", f"{checkpoint_dir}/latest"
+    ensure_table(spark, waiting, WAITING_SCHEMA, "batch")
+    for path, schema in ((latest, LATEST_SCHEMA), (out_dir, VIEWS_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    late, length = F.expr(f"INTERVAL {delay}"), F.expr(f"INTERVAL {span}")
+
+    def count(batch: DataFrame, number: int) -> None:
+        rows = batch.where("user_id IS NOT NULL").select("event_id", "event_ts", "user_id", norm_lower("event_type").alias("etype"))
+        rows.agg(F.lit(number).cast("long").alias("batch"), F.max(F.unix_micros("event_ts")).alias("latest")).write.mode("append").parquet(latest)
+        tops = spark.read.schema(LATEST_SCHEMA).parquet(latest).where(F.col("batch") <= number)
+        before, now = tops.agg(F.max(F.when(F.col("batch") < number, F.col("latest"))), F.max("latest")).first()
+        # Purchases between these times are due now.
+        before, now = (F.timestamp_micros(F.lit(x).cast("long")) - late - length for x in (before, now))
+        kept = spark.read.schema(WAITING_SCHEMA).parquet(waiting).where(F.col("batch") == number - 1).drop("batch")
+        events = rows.where(F.col("etype").isin("view", "purchase")).unionByName(kept)
+        (events.where(F.col("event_ts") >= now - length).withColumn("batch", F.lit(number).cast("long"))
+         .write.mode("append").partitionBy("batch").parquet(waiting))
+
+        due = (F.col("event_ts") < now) & F.coalesce(F.col("event_ts") >= before, F.lit(True))
+        counts = count_before(events.distinct(), ["user_id"], "event_ts", (F.col("etype") == "purchase") & due, F.col("etype") == "view", span, name="n_views")
+        counts = counts.select(F.col("event_id").alias("purchase_id"), "user_id", F.col("event_ts").alias("purchase_ts"), "n_views")
+        stored = spark.read.schema(VIEWS_SCHEMA).parquet(out_dir).where(F.coalesce(F.col("purchase_ts") >= before, F.lit(True)))
+        counts.join(stored.select("purchase_id"), "purchase_id", "left_anti").write.mode("append").parquet(out_dir)
+
+    _run(event_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(count)
+         .option("checkpointLocation", f"{checkpoint_dir}/stream"))
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 from meridian.plans.maintenance import compact_table
 from meridian.sources.tables import SCHEMAS
-from meridian.streaming.events import INGESTED_SCHEMA, ingest_events, read_ingested, window_counts_watermark
+from meridian.streaming.events import INGESTED_SCHEMA, ingest_events, read_ingested, views_before_purchases, window_counts_watermark
 from tests.conftest import rows_of
 
 NOON = dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc)
@@ -53,3 +53,19 @@ def test_late_events_never_count_however_the_feed_is_cut(spark, tmp_path):
             window_counts_watermark(spark, f"{place}/feed", f"{place}/out", f"{place}/progress")
         counts = spark.read.schema("window_start TIMESTAMP, event_type STRING, n_events BIGINT").parquet(f"{place}/out/counts")
         assert {r[0]: r[2] for r in rows_of(counts)} == expected, cuts
+
+
+def test_purchases_wait_for_late_views_across_restarts(spark, tmp_path):
+    """Purchase 2 comes before its view 3, which comes twice; a restart later, 5 has the views 4 and 3 behind it."""
+    feed, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+
+    def arrive(*events):
+        spark.createDataFrame(events, SCHEMAS["app_events"]).coalesce(1).write.mode("append").parquet(feed)
+        views_before_purchases(spark, feed, out, f"{tmp_path}/progress")
+        return rows_of(spark.read.parquet(out).select("purchase_id", "n_views"))
+
+    assert arrive(_event(1, 0), _event(2, 1, kind="purchase ")) == []
+    assert arrive(_event(3, 1.4, behind=0.6), _event(3, 1.4, behind=0.6), _event(4, 1.5)) == []
+    assert arrive(_event(5, 1.7, kind="purchase"), _event(6, 3.5, kind="error")) == [(2, 2)]
+    assert arrive(_event(3, 1.4, behind=0.6), _event(7, 4, kind="click")) == [(2, 2), (5, 2)]
+    assert arrive(_event(2, 1, kind="purchase "), _event(8, 9)) == [(2, 2), (5, 2)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators.graph import connected_components
-from meridian.operators.ordered import asof_latest, running_totals, sessionize
+from meridian.operators.ordered import asof_latest, count_before, running_totals, sessionize
 from meridian.operators.vectors import cosine_search, similar_pairs
 from tests.conftest import rows_of
 
@@ -134,3 +134,15 @@ def test_similar_pairs_brute_force(spark):
     assert len(want) > 12
     for pivots, chunk in [(1, 7), (9, 4), (60, 100)]:
         assert rows_of(similar_pairs(df, 0.9, pivots=pivots, chunk=chunk).select("query_id", "doc_id")) == want
+
+
+def test_count_before_takes_both_ends_of_the_span(spark):
+    hour = 3_600_000_000
+    at = [0, 1, hour - 1, hour, hour, hour + 1, 2 * hour, 2 * hour + 1, 5 * hour]
+    rows = [(i, key, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=t), i % 3 == 0 or key == "b")
+            for key in "ab" for i, t in enumerate(at, 100 * ord(key))]
+    df = spark.createDataFrame(rows, "id INT, key STRING, ts TIMESTAMP, asks BOOLEAN")
+    got = count_before(df, ["key"], "ts", F.col("asks"), ~F.col("asks") | (F.col("key") == "b"), "1 hour", name="n")
+    span = dt.timedelta(hours=1)
+    want = [(i, sum(k == key and (k == "b" or not other) and ts - span <= t <= ts for _, k, t, other in rows)) for i, key, ts, asks in rows if asks]
+    assert rows_of(got.select("id", "n")) == want
