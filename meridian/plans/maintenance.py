@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -284,30 +285,20 @@ QUALITY_TABLES = ["buyers", "products", "shop_orders", "order_lines", "app_event
 
 def table_quality_report(spark: SparkSession, tables: str, names: list[str] | None = None) -> DataFrame:
     """Per table and column: stored rows, nulls, distinct non-null values, and for the
-    first column the rows that repeat a value. One aggregation pass per table, in which long texts are told
-    apart by their SHA-256, so that they don't travel themselves."""
+    first column the rows that repeat a value. Each column is grouped by itself, so a task holds single values and not
+    rows; long texts are told apart by their SHA-256, so that they don't travel themselves."""
     parts = []
     for name in names or QUALITY_TABLES:
         df = read_table(spark, tables, name)
-        cols = df.columns
-        aggs = [F.count(F.lit(1)).alias("_n")]
-        for i, c in enumerate(cols):
+        for i, c in enumerate(df.columns):
             long_text = df.schema[c].dataType.simpleString() == "string"
             value = F.when(F.length(c) > 64, F.sha2(c, 256)).otherwise(F.col(c)) if long_text else F.col(c)
-            aggs += [F.count(c).alias(f"_c{i}"), F.count_distinct(value).alias(f"_d{i}")]
-        a = df.agg(*aggs)
-        stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("nn"),
-                                             F.col(f"_d{i}").alias("nd"), F.lit(i).alias("pos"))
-                                    for i, c in enumerate(cols)]))
-        s = a.select("_n", stack.alias("s")).select(
-            F.lit(name).alias("table_name"), "s.column_name", F.col("_n").alias("n_rows"),
-            (F.col("_n") - F.col("s.nn")).alias("n_null"), F.col("s.nd").alias("n_distinct"),
-            F.when(F.col("s.pos") == 0, F.col("_n") - F.col("s.nd")).alias("n_repeated"))
-        parts.append(s)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            groups = df.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            counts = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+                                F.count("value").alias("n_distinct"))
+            repeated = F.col("n_rows") - F.col("n_distinct") if i == 0 else F.lit(None).cast("long")
+            parts.append(counts.select(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "n_rows", "n_null", "n_distinct", repeated.alias("n_repeated")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _quality_sql() -> str:

@@ -66,3 +66,9 @@ def test_compare_partitions_tells_changed_added_and_lost_ones(spark):
     after = stats([("a", 2), ("a", 1), ("b", 9), ("d", 4), (None, 5)])
     got = {r[0]: (r[1], r[3]) for r in M.compare_partitions(before, after).collect()}
     assert got == {"a": (2, True), "b": (1, False), "c": (0, False), "d": (1, False), None: (1, True)}
+
+
+def test_quality_report_holds_single_values(spark, sf001):
+    """Counting all columns at once would copy each row for every column."""
+    plan = M.table_quality_report(spark, sf001, ["app_events"])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Expand" not in plan
