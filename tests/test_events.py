@@ -1,8 +1,12 @@
 """Click-stream reports against DuckDB SQL, plus bound checks for the approximate ones."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from meridian.plans import events
+from meridian.sources.tables import SCHEMAS
 from tests.conftest import assert_matches_sql, duck, rows_of
 
 CASES = [
@@ -55,3 +59,19 @@ def test_heavy_hitter_pages_within_bound(spark, sf001):
             assert page not in got
     for page, est in got.items():
         assert exact[page] - 0.0005 * n <= est <= exact[page] + 0.0005 * n
+
+
+def test_sliding_windows_count_a_user_once(spark, tmp_path):
+    """Made-up events: user 1 in neighbouring, equal and far quarters, user 2 once, and one without a user."""
+    at = lambda minutes: dt.datetime(2024, 1, 1, 12, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minutes)
+    seen = [(1, 0), (1, 14), (1, 15), (1, 50), (1, 200), (2, 16), (None, 16)]
+    rows = [(i, at(m), at(m), user, "view", None, None) for i, (user, m) in enumerate(seen)]
+    spark.createDataFrame(rows, SCHEMAS["app_events"]).write.parquet(f"{tmp_path}/app_events.parquet")
+    df = events.sliding_event_counts(spark, str(tmp_path))
+    want = {}
+    for start in range(-45, 201, 15):
+        if inside := [user for user, m in seen if start <= m < start + 60]:
+            want[at(start)] = (len(inside), len(set(inside) - {None}))
+    got = {at(r["minute"]): (r["n_events"], r["n_users"]) for r in df.withColumn("minute", (F.unix_seconds("window_start") - int(at(0).timestamp())) / 60).collect()}
+    assert got == want
+    assert "distinct" not in df._jdf.queryExecution().optimizedPlan().toString().lower()  # users are added up
