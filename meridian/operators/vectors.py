@@ -99,9 +99,11 @@ def similar_pairs(vectors: DataFrame, min_cos: float, *, pivots: int = 64, chunk
         for b in batches:
             if len(b):
                 angle = np.arccos(np.clip(np.stack(b["u"]) @ centers.T, -1, 1))
-                row, cell = np.nonzero(angle <= angle.min(axis=1, keepdims=True) + reach)
-                yield b.iloc[row].assign(cell=cell, home=cell == angle.argmin(axis=1)[row])
+                near = angle <= angle.min(axis=1, keepdims=True) + reach
+                yield b.assign(nearest=angle.argmin(axis=1), cells=[np.flatnonzero(x) for x in near])
 
-    met = materialize(vectors.select("id", "u").mapInPandas(visits, "id BIGINT, u ARRAY<DOUBLE>, cell INT, home BOOLEAN"),
+    # Only Spark copies a vector for each visit, row by row; Python holds each once.
+    seen = vectors.select("id", "u").mapInPandas(visits, "id BIGINT, u ARRAY<DOUBLE>, nearest INT, cells ARRAY<INT>")
+    met = materialize(seen.select("id", "u", F.explode("cells").alias("cell"), "nearest").select("id", "u", "cell", (F.col("cell") == F.col("nearest")).alias("home")),
                       new_work_dir(vectors.sparkSession, "similar_pairs"))
     return cosine_search(met.where("home"), met, min_cos=min_cos, chunk=chunk, cell="cell").where("query_id < doc_id")

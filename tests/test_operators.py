@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meridian.operators import vectors
 from meridian.operators.graph import connected_components
 from meridian.operators.ordered import asof_latest, count_before, running_totals, sessionize
 from meridian.operators.vectors import cosine_search, similar_pairs
@@ -146,3 +147,12 @@ def test_count_before_takes_both_ends_of_the_span(spark):
     span = dt.timedelta(hours=1)
     want = [(i, sum(k == key and (k == "b" or not other) and ts - span <= t <= ts for _, k, t, other in rows)) for i, key, ts, asks in rows if asks]
     assert rows_of(got.select("id", "n")) == want
+
+
+def test_similar_pairs_copies_vectors_outside_python(spark, monkeypatch):
+    plans = []
+    keep = vectors.materialize
+    monkeypatch.setattr(vectors, "materialize", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df, path))
+    df = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(4)], "id long, u array<double>").select("id", vectors.unit_double("u").alias("u"))
+    assert similar_pairs(df, 0.99).count() > 0
+    assert "Generate explode(cells" in plans[0]
