@@ -19,6 +19,8 @@ from meridian.sources.tables import read_table
 
 #: Followers kept of each product, and the orders' worth of belief in plain popularity.
 FOLLOWERS, PRIOR = 50, 20.0
+#: Rows that a task gets when candidates are gathered.
+TASK_ROWS = 2_000_000
 
 
 def purchases(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,12 +57,17 @@ def recommend(bought: DataFrame, k: int = 10, followers: int = FOLLOWERS, prior:
     trust = owned.join(orders, "product_id").groupBy("buyer_id").agg(F.avg(F.lit(prior) / known).alias("trust"), F.count(F.lit(1)).alias("n_owned"))
     trust = materialize(trust, f"{work}/trust")
 
-    alike = (owned.join(chances, "product_id").groupBy("buyer_id", F.col("follower").alias("product_id")).agg(F.sum("chance").alias("alike")))
+    alike = owned.join(chances.join(popular, F.col("follower") == popular["product_id"]).select(chances["product_id"], "follower", "chance", "n_buyers"), "product_id")
+    alike = alike.select("buyer_id", F.col("follower").alias("product_id"), "chance", "n_buyers", F.lit(False).alias("has"))
     # Of the n + k most popular products, a buyer of n has at most n.
     places = trust.select("buyer_id", F.explode(F.sequence(F.lit(1), (F.col("n_owned") + k).cast("int"))).alias("place"))
-    general = places.join(popular, "place").select("buyer_id", "product_id", F.lit(0.0).alias("alike"))
-    candidates = alike.unionByName(general).groupBy("buyer_id", "product_id").agg(F.max("alike").alias("alike"))
-    scored = (candidates.join(owned, ["buyer_id", "product_id"], "left_anti").join(trust, "buyer_id").join(popular, "product_id")
+    general = places.join(popular, "place").select("buyer_id", "product_id", F.lit(0.0).alias("chance"), "n_buyers", F.lit(False).alias("has"))
+    own = owned.select("buyer_id", "product_id", F.lit(0.0).alias("chance"), F.lit(0).cast("long").alias("n_buyers"), F.lit(True).alias("has"))
+    # All that concerns a buyer meets in one task, and there are as many tasks as keep each one small.
+    tasks = max(spark.sparkContext.defaultParallelism, owned.count() * (followers + 2) // TASK_ROWS)
+    candidates = (alike.unionByName(general).unionByName(own).repartition(tasks, "buyer_id").groupBy("buyer_id", "product_id")
+                  .agg(F.sum("chance").alias("alike"), F.max("n_buyers").alias("n_buyers"), F.bool_or("has").alias("has")))
+    scored = (candidates.where("NOT has").join(trust, "buyer_id")
               .select("buyer_id", "product_id", (F.col("alike") / F.col("n_owned") + F.col("trust") * F.col("n_buyers") / F.lit(total)).alias("score")))
     return top_k(scored, ["buyer_id"], [F.col("score").desc(), F.col("product_id")], k).select("buyer_id", "rank", "product_id")
 

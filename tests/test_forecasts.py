@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from meridian.plans import forecasts
-from tests.conftest import data_root, duck
+from tests.conftest import data_root, duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -107,3 +107,12 @@ def test_returning_buyers(spark, request, which):
         print("order", order(0), order(1))
         assert order(0) >= 0.97 * order(1)
         assert abs(np.mean([t[0] for t in tested]) - np.mean([t[2] for t in tested])) < 0.1
+
+
+def test_recommend_deals_buyers_to_small_tasks(spark, monkeypatch):
+    rows = [(b, 100 * b + o, (b + o) % 7) for b in range(20) for o in range(3)]
+    bought = spark.createDataFrame(rows, "buyer_id LONG, order_id LONG, product_id LONG")
+    want = rows_of(forecasts.recommend(bought))
+    monkeypatch.setattr(forecasts, "TASK_ROWS", 100)
+    got = forecasts.recommend(bought)
+    assert got.rdd.getNumPartitions() == 60 * 52 // 100 and rows_of(got) == want
