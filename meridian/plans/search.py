@@ -20,6 +20,8 @@ from meridian.sources.tables import read_table, spread
 K1, B = 1.2, 0.75
 #: Scores are compared after rounding to this many decimals.
 DECIMALS = 6
+#: Words found in documents that a task adds up.
+TASK_ROWS = 2_000_000
 
 
 def _gain(tf: Column, length: Column, mean_length: Column, idf: Column) -> Column:
@@ -56,30 +58,34 @@ def search(queries: DataFrame, index: str, k: int = 10, id_col: str = "item_id",
     known = spark.read.schema("word STRING, n_docs BIGINT, most DOUBLE").parquet(f"{index}/words")
     asked = queries.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(words(text_col))).alias("word")).distinct()
     terms = materialize(asked.join(known, "word"), f"{work}/terms")
-
-    def candidates(some: DataFrame) -> DataFrame:
-        return postings.join(some.select("_id", "word"), "word").select("_id", "doc_id").distinct()
-
-    def scored(pairs: DataFrame) -> DataFrame:
-        """The full score of each pair: only now are the lists of all words read, for these documents alone."""
-        wanted = terms.select("_id", "word").join(pairs, "_id")
+    # As many tasks as keep each one's share of the words found small.
+    tasks = max(spark.sparkContext.defaultParallelism, (terms.agg(F.sum("n_docs")).first()[0] or 0) // TASK_ROWS)
+
+    def scored(some: DataFrame, name: str) -> DataFrame:
+        """The full score of each document that has one of a query's words in ``some``. The lists of other words are only
+        kept for these documents. They are brought together by document, so that a pair of query and document
+        takes shape where it is scored, and only the best ones travel."""
+        chosen = terms.join(some.select("_id", "word", F.lit(True).alias("chosen")), ["_id", "word"], "left").select("_id", "word", "chosen")
+        chosen = materialize(chosen, f"{work}/{name}")  # of known size, as it is what should be sent to the lists
+        found = postings.join(chosen.where("chosen").select("word").distinct(), "word", "left_semi").select("doc_id").distinct()
+        lists = postings.join(terms.select("word").distinct(), "word", "left_semi").join(found, "doc_id", "left_semi").repartition(tasks, "doc_id")
         # In a fixed order, so that equal documents have equal sums.
         total = F.aggregate(F.array_sort(F.collect_list("gain")), F.lit(0.0), lambda a, b: a + b)
-        return wanted.join(postings, ["word", "doc_id"]).groupBy("_id", "doc_id").agg(F.round(total, DECIMALS).alias("score"))
+        pairs = lists.join(chosen, "word").groupBy("_id", "doc_id").agg(F.round(total, DECIMALS).alias("score"), F.bool_or("chosen").alias("chosen"))
+        return pairs.where("chosen").drop("chosen")
 
     # The rarest words that together have k documents, or all words.
     rare = Window.partitionBy("_id").orderBy("n_docs", "word")
     before = F.coalesce(F.sum("n_docs").over(rare.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     first = terms.withColumn("before", before).where(F.col("before") < 2 * k)
-    seen = top_k(scored(candidates(first)), ["_id"], [F.col("score").desc(), F.col("doc_id")], k)
+    seen = top_k(scored(first, "first"), ["_id"], [F.col("score").desc(), F.col("doc_id")], k)
     bar = materialize(seen.where(F.col("rank") == k).select(F.col("_id").alias("_of"), F.col("score").alias("bar")), f"{work}/bars")
 
     # From the word that can add least: as long as these can't reach the bar together, none of them is needed.
     least = Window.partitionBy("_id").orderBy("most", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = terms.withColumn("together", F.sum("most").over(least)).join(bar, F.col("_id") == F.col("_of"), "left")
     needed = summed.where(F.col("bar").isNull() | (F.col("together") >= F.col("bar") - F.lit(2 * 10.0**-DECIMALS)))
-    pairs = materialize(candidates(needed), f"{work}/pairs")
-    best = top_k(scored(pairs), ["_id"], [F.col("score").desc(), F.col("doc_id")], k)
+    best = top_k(scored(needed, "needed"), ["_id"], [F.col("score").desc(), F.col("doc_id")], k)
     return best.select(F.col("_id").alias(id_col), "rank", "doc_id", "score")
 
 
