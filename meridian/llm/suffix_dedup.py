@@ -144,12 +144,12 @@ def _cut_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, at = text_bytes(batch.column("_text"))
         runs = batch.column("runs")
         rows, runs = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False)), runs.flatten()
-        name, start, size, many = (runs.field(i) for i in range(4))
+        name, start, size = (runs.field(i) for i in range(3))
         begin = at[rows] + start.to_numpy()
         pieces = [data[b:e].tobytes() for b, e in zip(begin, begin + size.to_numpy(), strict=True)]
         yield pa.RecordBatch.from_arrays(
             [name, batch.column("_id").take(pa.array(rows)), batch.column("_copy").take(pa.array(rows)), start,
-             pa.array(pieces, pa.binary()), many], names=["name", "_id", "_copy", "start", "piece", "many"])
+             pa.array(pieces, pa.binary())], names=["name", "_id", "_copy", "start", "piece"])
 
 
 def _sort_suffixes(length: int, keep_first: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,6 +201,15 @@ def _copies(runs: DataFrame) -> DataFrame:
                                              F.min(F.struct("_id", "_copy", "start")).alias("first"))
 
 
+def _pieces(docs: DataFrame, copies: DataFrame, names: DataFrame, length: int) -> DataFrame:
+    """The bytes of the first copy of each run that has one of ``names``."""
+    run = F.struct("name", F.col("first.start").alias("start"), (F.col("n") + (length - 1)).alias("size"))
+    wanted = (copies.join(names.select("name"), "name").groupBy(F.col("first._id").alias("_id"), F.col("first._copy").alias("_copy"))
+              .agg(F.collect_list(run).alias("runs")))
+    kind = docs.schema["_id"].dataType.simpleString()
+    return join_documents(docs, wanted, "inner").mapInArrow(_cut_runs, f"name long, _id {kind}, _copy long, start int, piece binary")
+
+
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, sorted_runs: int = SORTED_RUNS) -> DataFrame:
     """_id, _copy, spans: the byte ranges (begin, end; they may overlap) of each document of ``docs``
     (_id, _copy, _text) that lie in a string of ``length`` bytes which starts elsewhere too; with
@@ -216,19 +225,14 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     copies = materialize(_copies(runs), f"{work}/copies")
     kinds = materialize(copies.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), f"{work}/kinds")
 
-    run = F.struct("name", F.col("first.start").alias("start"), (F.col("n") + (length - 1)).alias("size"),
-                   (F.col("kinds") > sorted_runs).alias("many"))
-    wanted = (copies.join(kinds, "name").groupBy(F.col("first._id").alias("_id"), F.col("first._copy").alias("_copy"))
-              .agg(F.collect_list(run).alias("runs")))
-    pieces = join_documents(docs, wanted, "inner").mapInArrow(
-        _cut_runs, f"name long, _id {kind}, _copy long, start int, piece binary, many boolean")
     spans = _settled(runs, copies, length, keep_first)
-    if not kinds.where(F.col("kinds") > sorted_runs).isEmpty():
-        pieces = materialize(pieces, f"{work}/pieces")
-        windows = materialize(pieces.where("many").mapInArrow(functools.partial(_each_window, length), schema), f"{work}/windows")
+    # All that follows is one plan, in which the documents, by far the largest part, are shuffled once.
+    crowded = kinds.where(F.col("kinds") > sorted_runs)
+    if not crowded.isEmpty():
+        windows = _pieces(docs, copies, crowded, length).mapInArrow(functools.partial(_each_window, length), schema)
         spans = spans.unionByName(_settled(windows, _copies(windows), length, keep_first))
-        pieces = pieces.where("NOT many")
-    dealt = pieces.drop("many").repartition("name").sortWithinPartitions("name", "_id", "_copy", "start")
+    pieces = _pieces(docs, copies, kinds.where(F.col("kinds") <= sorted_runs), length)
+    dealt = pieces.repartition("name").sortWithinPartitions("name", "_id", "_copy", "start")
     spans = spans.unionByName(dealt.mapInArrow(functools.partial(_sort_suffixes, length, keep_first),
                                                f"_id {kind}, _copy long, begin int, end int"))
     return spans.groupBy("_id", "_copy").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from meridian.llm.suffix_dedup import remove_repeats, suffix_ranks
+from meridian.session import materialize
 
 SCHEMA = "doc_id long, text string, name long, spans string"
 
@@ -54,6 +55,22 @@ def test_matches_count_of_every_window(spark, keep_first, sorted_runs):
     assert len(got) == len(docs)
 
 
+def test_texts_are_shuffled_once(spark, tmp_path):
+    """Made-up documents in which some names are crowded, so that their bytes are needed in several places."""
+    rows = made_up_corpus(7)
+    docs = materialize(spark.createDataFrame(rows, SCHEMA), f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        result = remove_repeats(docs, length=60, sorted_runs=2)
+        got = {r["doc_id"]: r["kept_sha256"] for r in result.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    assert got == {i: hashlib.sha256(rest).hexdigest() for i, (rest, _) in removed_by_hand(rows, 60, True).items()}
+
+
 def test_one_copy_stays_and_characters_stay_whole(spark):
     passage = "é" * 10 + "0123456789" * 3
     df = spark.createDataFrame([(2, "B " + passage), (1, "A " + passage), (3, None)], "doc_id long, text string")
