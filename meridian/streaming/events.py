@@ -40,12 +40,13 @@ def _run(writer) -> None:
 def append_new(spark: SparkSession, batch: DataFrame, path: str, schema: str) -> list:
     """Append the events that the table at ``path`` does not hold yet, by event_id, and return the
     event dates of the batch. Copies share their event_ts, so only those dates are looked up,
-    however late a copy or a repeated batch comes."""
+    however late a copy or a repeated batch comes. Rows are dealt by date first, so that a date gets few
+    files from a batch, not one from each task; all later batches of that date open them."""
     dates = [r[0] for r in batch.select("event_date").distinct().collect()]
     if dates:
         stored = spark.read.schema(schema).parquet(path).where(F.col("event_date").isin(dates))
         new = batch.join(stored.select("event_id"), "event_id", "left_anti")
-        new.write.mode("append").partitionBy("event_date").parquet(path)
+        new.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(path)
     return dates
 
 

@@ -1,10 +1,12 @@
 """Event ingestion and compaction on a small feed, made up for the test."""
 
 import datetime as dt
+import os
 
 from meridian.plans.maintenance import compact_table
 from meridian.sources.tables import SCHEMAS
-from meridian.streaming.events import INGESTED_SCHEMA, ingest_events, read_ingested, views_before_purchases, window_counts_watermark
+from meridian.streaming.events import (INGESTED_SCHEMA, ingest_events, read_ingested, views_before_purchases,
+                                       window_counts_watermark)
 from tests.conftest import rows_of
 
 NOON = dt.datetime(2024, 1, 2, 12, tzinfo=dt.timezone.utc)
@@ -69,3 +71,11 @@ def test_purchases_wait_for_late_views_across_restarts(spark, tmp_path):
     assert arrive(_event(5, 1.7, kind="purchase"), _event(6, 3.5, kind="error")) == [(2, 2)]
     assert arrive(_event(3, 1.4, behind=0.6), _event(7, 4, kind="click")) == [(2, 2), (5, 2)]
     assert arrive(_event(2, 1, kind="purchase "), _event(8, 9)) == [(2, 2), (5, 2)]
+
+
+def test_a_date_gets_one_file_from_a_small_batch(spark, tmp_path):
+    events = [_event(i, i / 20) for i in range(400)]
+    spark.createDataFrame(events, SCHEMAS["app_events"]).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    ingest_events(spark, f"{tmp_path}/feed", f"{tmp_path}/out", f"{tmp_path}/progress")
+    files = read_ingested(spark, f"{tmp_path}/out").inputFiles()
+    assert len(files) == len({os.path.dirname(f) for f in files}) == 2
