@@ -48,8 +48,10 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        # One task per partition value, so each replaced partition gets one file.
-        df.repartition(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        # One task per partition value, so each replaced partition gets one file. The number of tasks is given, as
+        # few rows would otherwise go to a single task, which writes one folder after the other.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartition(tasks, *partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 

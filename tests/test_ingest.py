@@ -5,7 +5,7 @@ import os
 
 from meridian.plans.maintenance import compact_table
 from meridian.sources.tables import SCHEMAS
-from meridian.streaming.events import (INGESTED_SCHEMA, ingest_events, read_ingested, views_before_purchases,
+from meridian.streaming.events import (INGESTED_SCHEMA, hourly_backfill, ingest_events, read_hourly, read_ingested, views_before_purchases,
                                        window_counts_watermark)
 from tests.conftest import rows_of
 
@@ -79,3 +79,14 @@ def test_a_date_gets_one_file_from_a_small_batch(spark, tmp_path):
     ingest_events(spark, f"{tmp_path}/feed", f"{tmp_path}/out", f"{tmp_path}/progress")
     files = read_ingested(spark, f"{tmp_path}/out").inputFiles()
     assert len(files) == len({os.path.dirname(f) for f in files}) == 2
+
+
+def test_touched_hours_are_written_by_several_tasks(spark, tmp_path):
+    events = [_event(i, i / 20) for i in range(400)]
+    spark.createDataFrame(events, SCHEMAS["app_events"]).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    hourly_backfill(spark, f"{tmp_path}/feed", f"{tmp_path}/store", f"{tmp_path}/progress")
+    counts = read_hourly(spark, f"{tmp_path}/store")
+    assert sum(r["n_events"] for r in counts.collect()) == 400
+    files = counts.inputFiles()
+    assert len(files) == 20
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1  # the task's number
