@@ -1,7 +1,7 @@
 """Arrow text columns as NumPy bytes, in slices of bounded size.
 
 Spark hands a task batches of a fixed number of rows, whatever their length. Work that
-needs several times a text's size in memory therefore goes over slices of a few megabytes.
+needs many times a text's size in memory therefore goes over slices of a quarter of a megabyte.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of a slice, and the most bytes that are hashed at once (a longer text is hashed in parts).
-SLICE_BYTES = PART_BYTES = 1 << 20
+#: Bytes of a slice. Hashing takes about a hundred times as much memory, which a worker keeps for its next task.
+SLICE_BYTES = 1 << 18
+#: The most bytes that are hashed at once (a longer text is hashed in parts).
+PART_BYTES = 1 << 20
 
 #: Hashes of strings are polynomials in this base modulo a prime, 2^61 - 1.
 _BASE = 0x1E3779B97F4A7C15
@@ -48,9 +50,9 @@ def _span_values(begin: np.ndarray, end: np.ndarray, inverse: np.ndarray) -> np.
 
 
 @functools.cache
-def _powers(base: int) -> np.ndarray:
+def _powers(base: int, count: int) -> np.ndarray:
     out = np.array([1], np.uint64)
-    while len(out) < 2 * PART_BYTES:
+    while len(out) < count:
         out = np.append(out, _times(out, np.uint64(pow(base, len(out), int(_PRIME)))))
     return out
 
@@ -65,8 +67,9 @@ class Hashes:
     """Hashes of any substring of ``data`` (at most 2 * PART_BYTES) from one running sum."""
 
     def __init__(self, data: np.ndarray):
-        self._inverse = _powers(pow(_BASE, -1, int(_PRIME)))
-        power = _powers(_BASE)[:len(data)]
+        count = 2 * (SLICE_BYTES if len(data) < 2 * SLICE_BYTES else PART_BYTES)  # only long texts need the large table
+        self._inverse = _powers(pow(_BASE, -1, int(_PRIME)), count)
+        power = _powers(_BASE, count)[:len(data)]
         high = np.cumsum(_in_blocks(lambda d, p: (d.astype(np.uint64) + np.uint64(1)) * (p >> np.uint64(31)), data, power))
         low = np.cumsum(_in_blocks(lambda d, p: (d.astype(np.uint64) + np.uint64(1)) * (p & _LOW31), data, power))
         self._sums = np.append(np.uint64(0), _in_blocks(_joined, high, low))

@@ -36,7 +36,7 @@ SEED = 48
 #: Different runs of one name that are sorted in one task; the windows of the rest are counted.
 SORTED_RUNS = 20_000
 #: Bytes of runs that are sorted at once.
-SORTED_BYTES = 1 << 20
+SORTED_BYTES = 1 << 18
 
 
 def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -88,6 +88,11 @@ def _find_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
                 names=["_id", "_copy", "name", "whole", "start", "n"])
 
 
+def _firsts(first: np.ndarray) -> np.ndarray:
+    """For each place, the last one up to it that ``first`` marks."""
+    return np.maximum.accumulate(np.where(first, np.arange(len(first), dtype=np.int32), np.int32(0)))
+
+
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """A number for each position that orders the suffixes of ``data`` by their first
     ``length`` bytes (zeros follow the end); equal numbers mean equal bytes.
@@ -95,16 +100,18 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     The order by the first 8 bytes gives that by 16, as ties are parted by the rank 8 bytes
     further on, and so forth. A rank is the place of the first of equals, so suffixes that
     are already alone keep theirs and aren't sorted again."""
-    padded = np.append(data, np.zeros(length + 8, np.uint8)).astype(np.uint64)
+    padded = np.append(data, np.zeros(length + 8, np.uint8))
     keys = np.zeros(len(data), np.uint64)
     for i in range(8):
-        keys = (keys << np.uint64(8)) | padded[i:i + len(data)]
-    order = np.argsort(keys, kind="stable")
-    ranks, known = np.zeros(len(data) + length, np.int64), 8
+        keys <<= np.uint64(8)
+        keys |= padded[i:i + len(data)]
+    order = np.argsort(keys, kind="stable").astype(np.int32)  # places fit in 32 bits, which halves the memory
+    ranks, known = np.zeros(len(data) + length, np.int32), 8
     ranks[len(data):] = -1
-    group = keys[order]
-    first = np.append(True, group[1:] != group[:-1])[:len(order)]
-    ranks[order] = np.flatnonzero(first)[np.cumsum(first) - 1]
+    keys = keys[order]
+    first = np.append(True, keys[1:] != keys[:-1])[:len(order)]
+    del keys
+    ranks[order] = _firsts(first)
     while known < length:
         step = min(known, length - known)
         alone = first & np.append(first[1:], True)
@@ -113,12 +120,11 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
             break
         old = ranks[order]
         following = ranks[order + step] + 1
-        again = np.argsort(old * np.int64(len(data) + 1) + following, kind="stable")
+        again = np.argsort(old * np.int64(len(data) + 1) + following, kind="stable").astype(np.int32)
         order, old, following = order[again], old[again], following[again]
         opens = np.append(True, old[1:] != old[:-1])
         first = opens | np.append(True, following[1:] != following[:-1])
-        places = np.arange(len(order))
-        ranks[order] = old + places[first][np.cumsum(first) - 1] - places[opens][np.cumsum(opens) - 1]
+        ranks[order] = old + _firsts(first) - _firsts(opens)
         known += step
     return ranks[:len(data)]
 
@@ -128,8 +134,9 @@ def _earlier_later(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.nd
     the one that starts there?"""
     ranks = suffix_ranks(data, length)
     starts = np.ones(len(data), bool)
-    starts[(at[1:, None] - np.arange(1, length)).ravel()] = False
-    where = np.flatnonzero(starts)
+    for i in range(1, length):
+        starts[at[1:] - i] = False
+    where = np.flatnonzero(starts).astype(np.int32)
     order = where[np.argsort(ranks[where], kind="stable")]
     same = ranks[order[1:]] == ranks[order[:-1]]
     earlier, later = np.zeros(len(data), bool), np.zeros(len(data), bool)
@@ -168,8 +175,9 @@ def _sort_suffixes(length: int, keep_first: bool, batches: Iterable[pa.RecordBat
             names=["_id", "_copy", "begin", "end"])
 
 
-def _each_window(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _cut_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of each entry of a document's ``runs``."""
+    for batch in _cut_runs(batches):
         for part in range(0, batch.num_rows, 1000):
             yield _windows(length, batch.slice(part, 1000))
 
@@ -201,13 +209,12 @@ def _copies(runs: DataFrame) -> DataFrame:
                                              F.min(F.struct("_id", "_copy", "start")).alias("first"))
 
 
-def _pieces(docs: DataFrame, copies: DataFrame, names: DataFrame, length: int) -> DataFrame:
-    """The bytes of the first copy of each run that has one of ``names``."""
+def _with_runs(docs: DataFrame, copies: DataFrame, names: DataFrame, length: int) -> DataFrame:
+    """Documents with ``runs``, the places of those runs that have one of ``names`` and their first copy there."""
     run = F.struct("name", F.col("first.start").alias("start"), (F.col("n") + (length - 1)).alias("size"))
     wanted = (copies.join(names.select("name"), "name").groupBy(F.col("first._id").alias("_id"), F.col("first._copy").alias("_copy"))
               .agg(F.collect_list(run).alias("runs")))
-    kind = docs.schema["_id"].dataType.simpleString()
-    return join_documents(docs, wanted, "inner").mapInArrow(_cut_runs, f"name long, _id {kind}, _copy long, start int, piece binary")
+    return join_documents(docs, wanted, "inner")
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True, sorted_runs: int = SORTED_RUNS) -> DataFrame:
@@ -229,9 +236,11 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     # All that follows is one plan, in which the documents, by far the largest part, are shuffled once.
     crowded = kinds.where(F.col("kinds") > sorted_runs)
     if not crowded.isEmpty():
-        windows = _pieces(docs, copies, crowded, length).mapInArrow(functools.partial(_each_window, length), schema)
+        # Cut and taken apart by one function, as a second one in line would need a second Python worker for each task.
+        windows = _with_runs(docs, copies, crowded, length).mapInArrow(functools.partial(_cut_windows, length), schema)
         spans = spans.unionByName(_settled(windows, _copies(windows), length, keep_first))
-    pieces = _pieces(docs, copies, kinds.where(F.col("kinds") <= sorted_runs), length)
+    pieces = _with_runs(docs, copies, kinds.where(F.col("kinds") <= sorted_runs), length).mapInArrow(
+        _cut_runs, f"name long, _id {kind}, _copy long, start int, piece binary")
     dealt = pieces.repartition("name").sortWithinPartitions("name", "_id", "_copy", "start")
     spans = spans.unionByName(dealt.mapInArrow(functools.partial(_sort_suffixes, length, keep_first),
                                                f"_id {kind}, _copy long, begin int, end int"))

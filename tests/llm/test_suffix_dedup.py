@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from meridian.llm.suffix_dedup import remove_repeats, suffix_ranks
+from meridian.llm.suffix_dedup import _find_runs, remove_repeats, suffix_ranks
 from meridian.session import materialize
 
 SCHEMA = "doc_id long, text string, name long, spans string"
@@ -68,6 +71,8 @@ def test_texts_are_shuffled_once(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "ReusedExchange" in plan
+    steps = re.findall(r"MapInArrow|Exchange|Scan", plan)
+    assert ("MapInArrow", "MapInArrow") not in zip(steps, steps[1:])  # each task needs one Python worker
     assert got == {i: hashlib.sha256(rest).hexdigest() for i, (rest, _) in removed_by_hand(rows, 60, True).items()}
 
 
@@ -91,3 +96,21 @@ def test_suffix_ranks_order_by_prefix():
     ranks = suffix_ranks(data, 11)
     prefixes = [data[i:i + 11].tobytes().ljust(11, b"\0") for i in range(len(data))]
     assert [sorted(prefixes).index(p) for p in prefixes] == ranks.tolist()
+
+
+def test_memory_of_a_task_is_bounded():
+    """Made-up texts of 4 MB in one batch, and a name whose runs have 2 MB."""
+    letters = np.random.default_rng(1).integers(97, 123, 4 << 20).astype(np.uint8).tobytes()
+    texts = [letters[i:i + 4096].decode() for i in range(0, len(letters), 4096)]
+    batch = pa.RecordBatch.from_pydict({"_id": list(range(len(texts))), "_copy": [0] * len(texts), "_text": texts})
+
+    def peak(work) -> float:
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    assert peak(lambda: [None for _ in _find_runs(200, [batch])]) < 50
+    assert peak(lambda: suffix_ranks(np.frombuffer(letters[:2 << 20], np.uint8), 200)) < 70
