@@ -10,7 +10,8 @@ One suffix array of a whole corpus would not fit anywhere, so the suffixes are d
 
 1. Each string of ``length`` bytes (a window) is named by the smallest hash of its
    substrings of ``SEED`` bytes. Equal windows have equal names, and neighbours mostly
-   share theirs, so a document is a short list of runs of windows.
+   share theirs, so a document is a short list of runs of windows. Runs that are equal
+   within a document are one entry, as a text with a short period has one for each period.
 2. Runs whose name occurs once cannot recur and go no further. Runs that are equal as a
    whole are settled by counting.
 3. The other runs (at the edges of repeated passages) meet by name, first copies only, and
@@ -74,6 +75,20 @@ def _runs(data: np.ndarray, at: np.ndarray, length: int, seed: int) -> tuple[np.
     return text, begin - at[text], end - begin, names[spot[begin].astype(np.int64)], hashes.at(begin, end + length - 1)
 
 
+def _later_places(text: np.ndarray, start: np.ndarray, end: np.ndarray, name: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The first of equal runs in each text, how often it occurs there, and the ranges that its
+    later places cover: where each run's ranges begin in their list, their begins and their ends."""
+    order = np.lexsort((whole, name, text))  # equal runs stay in order of place
+    changed = [column[order][1:] != column[order][:-1] for column in (text, name, whole)]
+    first = np.append(True, np.logical_or.reduce(changed))[:len(order)]
+    start, end = start[order], end[order]
+    later = np.flatnonzero(~first)
+    opens = first[later - 1] | (start[later] > end[later - 1])
+    begins, ends = later[opens], later[np.append(opens[1:], True)[:len(later)]]
+    places = np.append(np.flatnonzero(first), len(order))
+    return order[first], np.diff(places), np.searchsorted(begins, places), start[begins], end[ends]
+
+
 def _find_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "_text"):
         data, at = text_bytes(batch.column("_text"))
@@ -81,11 +96,15 @@ def _find_runs(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             part = data[skipped:skipped + PART_BYTES + length - 1]
             ends = at if len(data) <= PART_BYTES else np.array([0, len(part)])
             text, start, n, name, whole = _runs(part, ends, length, min(SEED, length))
-            rows = pa.array(text)
+            start += skipped
+            first, times, lists, begin, end = _later_places(text, start, start + n + (length - 1), name, whole)
+            ranges = pa.StructArray.from_arrays([pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], ["begin", "end"])
+            rows = pa.array(text[first])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("_id").take(rows), batch.column("_copy").take(rows), pa.array(name.view(np.int64)),
-                 pa.array(whole.view(np.int64)), pa.array((start + skipped).astype(np.int32)), pa.array(n.astype(np.int32))],
-                names=["_id", "_copy", "name", "whole", "start", "n"])
+                [batch.column("_id").take(rows), batch.column("_copy").take(rows), pa.array(name[first].view(np.int64)),
+                 pa.array(whole[first].view(np.int64)), pa.array(start[first].astype(np.int32)), pa.array(n[first].astype(np.int32)),
+                 pa.array(times.astype(np.int32)), pa.ListArray.from_arrays(pa.array(lists.astype(np.int32)), ranges)],
+                names=["_id", "_copy", "name", "whole", "start", "n", "times", "later"])
 
 
 def _firsts(first: np.ndarray) -> np.ndarray:
@@ -190,11 +209,12 @@ def _windows(length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [batch.column("_id").take(rows), batch.column("_copy").take(rows), batch.column("name").take(rows),
          pa.array(whole.view(np.int64)), pa.array((start + batch.column("start").to_numpy()[row]).astype(np.int32)),
-         pa.array(np.ones(len(row), np.int32))], names=["_id", "_copy", "name", "whole", "start", "n"])
+         pa.array(np.ones(len(row), np.int32)), pa.array(np.ones(len(row), np.int32))],
+        names=["_id", "_copy", "name", "whole", "start", "n", "times"])
 
 
 def _settled(runs: DataFrame, copies: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Spans of the runs (windows) that occur again as a whole."""
+    """Spans of the runs (windows) that occur again as a whole, each at its first place in a document."""
     many = copies.where("places > 1")
     repeated = runs.join(many.select("name", "whole"), ["name", "whole"], "left_semi")
     if keep_first:
@@ -205,7 +225,7 @@ def _settled(runs: DataFrame, copies: DataFrame, length: int, keep_first: bool)
 
 
 def _copies(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("name", "whole").agg(F.count(F.lit(1)).alias("places"), F.first("n").alias("n"),
+    return runs.groupBy("name", "whole").agg(F.sum("times").alias("places"), F.first("n").alias("n"),
                                              F.min(F.struct("_id", "_copy", "start")).alias("first"))
 
 
@@ -224,15 +244,17 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True,
     spark = docs.sparkSession
     work = new_work_dir(spark, "suffix_dedup")
     kind = docs.schema["_id"].dataType.simpleString()
-    schema = f"_id {kind}, _copy long, name long, whole long, start int, n int"
-    runs = docs.select("_id", "_copy", "_text").mapInArrow(functools.partial(_find_runs, length), schema)
-    again = runs.groupBy("name").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("name")
+    schema = f"_id {kind}, _copy long, name long, whole long, start int, n int, times int"
+    runs = docs.select("_id", "_copy", "_text").mapInArrow(functools.partial(_find_runs, length),
+                                                           f"{schema}, later array<struct<begin int, end int>>")
+    again = runs.groupBy("name").agg(F.sum("times").alias("places")).where("places > 1").select("name")
     again = materialize(again, f"{work}/names")  # so that a very frequent name can be split in the join
     runs = materialize(runs.join(again, "name"), f"{work}/runs")
     copies = materialize(_copies(runs), f"{work}/copies")
     kinds = materialize(copies.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), f"{work}/kinds")
 
-    spans = _settled(runs, copies, length, keep_first)
+    # Whichever copy stays, a run's later places in a document go.
+    spans = _settled(runs, copies, length, keep_first).unionByName(runs.where("times > 1").select("_id", "_copy", F.inline("later")))
     # All that follows is one plan, in which the documents, by far the largest part, are shuffled once.
     crowded = kinds.where(F.col("kinds") > sorted_runs)
     if not crowded.isEmpty():

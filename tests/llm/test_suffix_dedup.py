@@ -58,6 +58,20 @@ def test_matches_count_of_every_window(spark, keep_first, sorted_runs):
     assert len(got) == len(docs)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_text_with_a_short_period_is_few_runs(spark, keep_first):
+    """Made-up texts that repeat a sentence, a letter or two passages by turns."""
+    passages = made_up_corpus(3)[0][1] + "|", made_up_corpus(4)[0][1] + "|"
+    texts = ["Start. " + "Is one. " * 300, "Is one. " * 200 + "End.", "a" * 2000, "b" + "a" * 500, "".join(passages) * 6, passages[1] * 2, "c" * 31]
+    batch = pa.RecordBatch.from_pydict({"_id": list(range(len(texts))), "_copy": [0] * len(texts), "_text": texts})
+    rows = [r for b in _find_runs(30, [batch]) for r in b.to_pylist()]
+    assert max(sum(r["_id"] == i for r in rows) for i in range(4)) <= len("Start. Is one. ")  # no window twice
+    docs = [(i, t, i, "kept out") for i, t in enumerate(texts)]
+    got = {r["doc_id"]: (r["kept_sha256"], r["n_spans"])
+           for r in remove_repeats(spark.createDataFrame(docs, SCHEMA), length=30, keep_first=keep_first).collect()}
+    assert got == {i: (hashlib.sha256(rest).hexdigest(), n) for i, (rest, n) in removed_by_hand(docs, 30, keep_first).items()}
+
+
 def test_texts_are_shuffled_once(spark, tmp_path):
     """Made-up documents in which some names are crowded, so that their bytes are needed in several places."""
     rows = made_up_corpus(7)
